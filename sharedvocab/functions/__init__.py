@@ -1,7 +1,6 @@
 """Column expressions shared by every operator: tokenizers, text cleanup and sort keys."""
 
 from sharedvocab.functions.text import (
-    RANK_ORDER,
     rank_order,
     split_lines,
     stopword_entry,
@@ -12,7 +11,6 @@ from sharedvocab.functions.text import (
 )
 
 __all__ = [
-    "RANK_ORDER",
     "rank_order",
     "split_lines",
     "stopword_entry",

@@ -79,5 +79,3 @@ def rank_order(count_col: str = "cnt", word_col: str = "word") -> list[Column]:
     """The ranking order: count descending, then word by UTF-16 code units."""
     return [F.col(count_col).desc(), utf16_key(word_col).asc()]
 
-
-RANK_ORDER = rank_order()
