@@ -87,3 +87,84 @@ def estimated_jaccard(sketch_a, sketch_b, lg_entries: int = 14):
         .when(sketch_a.isNull() | sketch_b.isNull(), F.lit(0.0))
         .otherwise(inter.cast("double") / union.cast("double"))
     )
+
+
+def _local_side_frequent(share: float):
+    def run(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        partial = []
+        total = 0
+
+        def fold(tables):
+            merged = pa.concat_tables(tables).group_by("word").aggregate([("l", "sum"), ("r", "sum")])
+            return merged.select(["word", "l_sum", "r_sum"]).rename_columns(["word", "l", "r"])
+
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            total += batch.num_rows
+            side = batch.column(0)
+            table = pa.table({
+                "word": batch.column(1),
+                "l": pc.cast(pc.equal(side, 1), pa.int64()),
+                "r": pc.cast(pc.equal(side, 2), pa.int64()),
+            })
+            partial.append(fold([table]))
+            if len(partial) >= 64:
+                partial = [fold(partial)]
+        if total == 0:
+            return
+        counts = fold(partial)
+        kept = counts.filter(pc.greater_equal(pc.add(counts["l"], counts["r"]), pa.scalar(share * total)))
+        out = pa.table({"word": kept["word"].cast(pa.string()), "l": kept["l"].cast(pa.int64()),
+                        "r": kept["r"].cast(pa.int64())})
+        out = pa.concat_tables([out, pa.table({"word": pa.array([None], pa.string()),
+                                               "l": pa.array([total], pa.int64()),
+                                               "r": pa.array([0], pa.int64())})])
+        yield from out.to_batches()
+
+    return run
+
+
+def approximate_shared_top(side_tokens: DataFrame, n: int = 20, local_share: float = LOCAL_SHARE,
+                           slack: float = 0.02) -> DataFrame:
+    """(rnk, word, est_cnt): the top ``n`` shared words by left plus right occurrences.
+
+    1. Each task counts its (side, word) tokens and keeps the words holding at
+       least ``local_share`` of its tokens, so a word's summed estimate
+       undercounts its score by less than ``local_share * N``. Only these
+       locally frequent words are shuffled.
+    2. Words seen on both sides are certainly shared; the ``n``-th best of
+       their estimates is a lower bound ``b`` of the true ``n``-th score.
+       Any word scoring at least ``(1 - slack) * b`` has an estimate above
+       ``(1 - slack) * b - local_share * N``, which bounds the candidates.
+    3. The candidates (a small, size-checked broadcast) are recounted exactly
+       in a second scan, and the top ``n`` is taken from exact counts.
+
+    When the bound cannot be established (fewer than ``n`` certainly shared
+    words, or an error bound too wide for the data), the exact ranking is
+    computed instead.
+    """
+    from sharedvocab.operators.broadcast import broadcast_if_bounded
+    from sharedvocab.operators.counts import shared_side_counts
+    from sharedvocab.operators.ranking import top_n
+
+    tokens = side_tokens.select("side", "word")
+    local = tokens.mapInArrow(_local_side_frequent(local_share), "word string, l long, r long")
+    merged = local.groupBy("word").agg(F.sum("l").alias("l"), F.sum("r").alias("r")).checkpoint(eager=True)
+    total = merged.where(F.col("word").isNull()).select(F.sum("l")).first()[0] or 0
+    sure = merged.where(F.col("word").isNotNull() & (F.col("l") > 0) & (F.col("r") > 0))
+    bound_row = sure.select((F.col("l") + F.col("r")).alias("s")).orderBy(F.col("s").desc()).limit(n) \
+        .agg(F.count(F.lit(1)).alias("k"), F.min("s").alias("b")).first()
+    threshold = None
+    if n > 0 and bound_row.k == n:
+        threshold = (1 - slack) * bound_row.b - local_share * total
+    if threshold is None or threshold <= 0:
+        exact = top_n(shared_side_counts(tokens).select("word", "cnt"), n)
+        return exact.select("rnk", "word", F.col("cnt").cast("double").alias("est_cnt"))
+    candidates = broadcast_if_bounded(
+        merged.where(F.col("word").isNotNull() & ((F.col("l") + F.col("r")) >= threshold)).select("word"))
+    recount = shared_side_counts(tokens.join(candidates, "word", "left_semi")).select("word", "cnt")
+    return top_n(recount, n).select("rnk", "word", F.col("cnt").cast("double").alias("est_cnt"))

@@ -22,6 +22,7 @@ from sharedvocab.operators.joins import anti_join_stopwords
 from sharedvocab.operators.pairs import ordered_pairs
 from sharedvocab.operators.ranking import top_n_per_group
 from sharedvocab.operators.sketches import (
+    approximate_shared_top,
     estimated_jaccard,
     frequent_words,
     theta_sketches,
@@ -173,6 +174,17 @@ def approx_frequent_words(spark: SparkSession, data_dir: str, stop: str = "defau
     return frequent_words(kept, min_share)
 
 
+def approx_shared_words_total(spark: SparkSession, data_dir: str, left: str = "alpha", right: str = "beta",
+                              stop: str = "default", n: int = 20) -> DataFrame:
+    """(rnk, word, est_cnt): top ``n`` shared words by total, from task-local frequent-word estimates."""
+    from sharedvocab.plans.shared_words import kept_side_tokens
+    from sharedvocab.sources.tables import side_lines
+
+    lines, files, stopwords = _inputs(spark, data_dir, stop)
+    kept = kept_side_tokens(side_lines(lines, files, left, right), stopwords, "whitespace")
+    return approximate_shared_top(kept, n)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
