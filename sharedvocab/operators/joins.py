@@ -19,7 +19,7 @@ def anti_join_stopwords(tokens: DataFrame, stopwords: DataFrame, word_col: str =
     Stopword lists are small, so the list is broadcast after a size check and
     each token is a hash probe with no shuffle.
     """
-    stop = broadcast_if_bounded(stopwords.select(F.col("word").alias(word_col)).distinct())
+    stop = broadcast_if_bounded(stopwords.select(F.col("word").alias(word_col)))
     return tokens.join(stop, word_col, "left_anti")
 
 

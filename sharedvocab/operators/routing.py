@@ -22,6 +22,5 @@ def route_corpus(
     the text is passed on unchanged.
     """
     sides = broadcast_if_bounded(file_sides(files, label_col, left, right))
-    picked = unique_lines(lines.join(sides.select("file_id").distinct(), "file_id", "left_semi"),
-                          ["line_id", "file_id", "line"])
-    return picked.join(sides, "file_id").select("side", "line_id", "line")
+    tagged = lines.join(sides, "file_id").select("side", "line_id", "line")
+    return unique_lines(tagged, ["side", "line_id", "line"])

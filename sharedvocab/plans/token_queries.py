@@ -34,8 +34,8 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_lines(read_table(spark, data_dir, "corpus_lines"))
 
 
-def _stop(spark: SparkSession, data_dir: str, name: str = "default") -> DataFrame:
-    return stopword_list(read_table(spark, data_dir, "stopword_lines"), name)
+def _stop(spark: SparkSession, data_dir: str, name: str = "default", unique: bool = False) -> DataFrame:
+    return stopword_list(read_table(spark, data_dir, "stopword_lines"), name, unique)
 
 
 def _sides(spark: SparkSession, data_dir: str, left: str = "alpha", right: str = "beta") -> DataFrame:
@@ -136,7 +136,7 @@ def route_corpus(spark: SparkSession, data_dir: str, left: str = "dump.txt",
 
 def scan_stopwords(spark: SparkSession, data_dir: str, name: str = "default") -> DataFrame:
     """(word): the distinct entries of one stopword list."""
-    return _stop(spark, data_dir, name)
+    return _stop(spark, data_dir, name, unique=True)
 
 
 def merge_partial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +161,7 @@ def tokenizer_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def stopword_hits(spark: SparkSession, data_dir: str, left: str = "alpha", right: str = "beta",
                   name: str = "default") -> DataFrame:
     """(word, left_hits, right_hits): tokens each stopword removes from each side."""
-    stop = broadcast_if_bounded(_stop(spark, data_dir, name))
+    stop = broadcast_if_bounded(_stop(spark, data_dir, name, unique=True))
     tokens = tokenize(_sides(spark, data_dir, left, right), "whitespace", keep=["side"])
     hits = tokens.join(stop, "word").groupBy("word").agg(
         F.count_if(F.col("side") == 1).alias("left_hits"),

@@ -13,23 +13,25 @@ from pyspark.sql import functions as F
 from sharedvocab.functions.text import stopword_entry
 
 
-def stopwords_from_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Distinct stopwords named by a column of list lines; null lines name nothing."""
-    return (
-        lines.where(F.col(line_col).isNotNull())
-        .select(stopword_entry(line_col).alias("word"))
-        .distinct()
-    )
+def stopwords_from_lines(lines: DataFrame, line_col: str = "line", unique: bool = True) -> DataFrame:
+    """Stopwords named by a column of list lines; null lines name nothing.
+
+    ``unique=False`` skips removing repeated entries, which a hash probe does
+    not need.
+    """
+    words = lines.where(F.col(line_col).isNotNull()).select(stopword_entry(line_col).alias("word"))
+    return words.distinct() if unique else words
 
 
-def stopword_list(stopword_lines: DataFrame, list_name: str | None) -> DataFrame:
-    """The distinct stopwords of one named list of a (list_name, line) table.
+def stopword_list(stopword_lines: DataFrame, list_name: str | None, unique: bool = False) -> DataFrame:
+    """The stopwords of one named list of a (list_name, line) table.
 
-    ``None`` selects no list and gives an empty set.
+    ``None`` selects no list and gives an empty set. Repeated entries are
+    kept unless ``unique``; removing a stopword is the same either way.
     """
     if list_name is None:
         return stopword_lines.where(F.lit(False)).select(F.col("line").alias("word"))
-    return stopwords_from_lines(stopword_lines.where(F.col("list_name") == list_name))
+    return stopwords_from_lines(stopword_lines.where(F.col("list_name") == list_name), unique=unique)
 
 
 def all_stopword_lists(stopword_lines: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Line tables as delivered: a file listing plus one row per line of each file.
 
 Lines may be delivered more than once; repeated rows of one ``line_id`` are
-exact copies, so each line is kept once. Lines are filtered to the files a job
-needs *before* the de-duplication shuffle, so only the wanted corpora move.
+exact copies, so each line is kept once. Lines are tagged with their corpus or
+side by a broadcast join with the (size-checked) file listing *before* the
+de-duplication shuffle, so only the wanted corpora move, and null lines are
+dropped first where they carry no tokens.
 """
 
 from __future__ import annotations
@@ -22,11 +24,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def unique_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per ``line_id``: repeated deliveries are exact copies, any one will do."""
+    """One row per ``line_id``.
+
+    Repeated deliveries of a line are exact copies, so removing duplicate rows
+    of the selected columns (which include ``line_id``) keeps each line once.
+    That is a hash aggregation on the row itself, which needs neither a sort
+    nor a per-column ``first()`` buffer, and its shuffle is free of skew since
+    line ids are unique.
+    """
     cols = columns or LINE_COLUMNS
     if "line_id" not in cols:
         cols = ["line_id", *cols]
-    return lines.select(*cols).dropDuplicates(["line_id"])
+    return lines.select(*cols).distinct()
 
 
 def file_sides(files: DataFrame, label_col: str, left: str, right: str) -> DataFrame:
@@ -63,12 +72,11 @@ def side_lines(
     null lines are dropped unless ``keep_null``.
     """
     sides = broadcast_if_bounded(file_sides(files, label_col, left, right))
-    picked = unique_lines(lines.join(sides.select("file_id").distinct(), "file_id", "left_semi"),
-                          ["line_id", "file_id", "line"])
-    out = picked.join(sides, "file_id").select(
-        "side", "line_id", "file_id", strip_bom("line").alias("line")
-    )
-    return out if keep_null else out.where(F.col("line").isNotNull())
+    tagged = lines.join(sides, "file_id").select("side", "line_id", "file_id", "line")
+    if not keep_null:
+        tagged = tagged.where(F.col("line").isNotNull())
+    return unique_lines(tagged, ["side", "line_id", "file_id", "line"]).select(
+        "side", "line_id", "file_id", strip_bom("line").alias("line"))
 
 
 def corpus_lines(
@@ -86,17 +94,15 @@ def corpus_lines(
     if corpora is not None:
         listed = listed.where(F.col("corpus").isin(list(corpora)))
     labels = broadcast_if_bounded(listed.select("file_id", "corpus"))
-    picked = unique_lines(lines.join(labels.select("file_id"), "file_id", "left_semi"),
-                          ["line_id", "file_id", "line"])
-    out = picked.join(labels, "file_id").select(
-        "corpus", "line_id", "file_id", strip_bom("line").alias("line")
-    )
-    return out if keep_null else out.where(F.col("line").isNotNull())
+    tagged = lines.join(labels, "file_id").select("corpus", "line_id", "file_id", "line")
+    if not keep_null:
+        tagged = tagged.where(F.col("line").isNotNull())
+    return unique_lines(tagged, ["corpus", "line_id", "file_id", "line"]).select(
+        "corpus", "line_id", "file_id", strip_bom("line").alias("line"))
 
 
 def all_lines(lines: DataFrame, keep_null: bool = False) -> DataFrame:
     """(line_id, file_id, line) for every line once, with one leading U+FEFF dropped."""
-    out = unique_lines(lines, ["line_id", "file_id", "line"]).select(
-        "line_id", "file_id", strip_bom("line").alias("line")
-    )
-    return out if keep_null else out.where(F.col("line").isNotNull())
+    picked = lines if keep_null else lines.where(F.col("line").isNotNull())
+    return unique_lines(picked, ["line_id", "file_id", "line"]).select(
+        "line_id", "file_id", strip_bom("line").alias("line"))
