@@ -17,13 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sharedvocab.functions.text import rank_order, split_tokens, whitespace_tokens
+from sharedvocab.functions.text import rank_order, split_tokens, strip_bom, whitespace_tokens
 from sharedvocab.operators.broadcast import broadcast_if_bounded
 from sharedvocab.operators.ranking import number_rows
 from sharedvocab.plans import duckdb_sql as q
 from sharedvocab.plans.corpora import corpus_labels
 from sharedvocab.sources.stopwords import all_stopword_lists
-from sharedvocab.sources.tables import corpus_lines, read_table
+from sharedvocab.sources.tables import read_table, unique_lines
 
 VARIANTS = ("total", "left")
 SPEC_COLS = ["left_corpus", "right_corpus", "stopword_list", "variant"]
@@ -60,16 +60,27 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_requests(requests: DataFrame, lines: DataFrame, files: DataFrame, stopword_lines: DataFrame) -> DataFrame:
-    """(request_id, rnk, word, cnt) for every valid request."""
-    valid = request_problems(requests, files, stopword_lines).where("valid")
-    specs = valid.select(*SPEC_COLS).distinct()
-    specs = broadcast_if_bounded(specs.withColumn(
-        "spec_id", F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_first() for c in SPEC_COLS]))))
-
-    # (variant, corpus) pairs some comparison needs, then each needed corpus tokenized once per variant.
-    uses = broadcast_if_bounded(
-        specs.select("variant", F.explode(F.array("left_corpus", "right_corpus")).alias("corpus")).distinct())
-    needed = corpus_lines(lines, files).join(uses, "corpus")
+    """(request_id, rnk, word, cnt) for every valid request.
+
+    The request tables are small; they are checkpointed once so the size
+    checks and joins that use them do not recompute the validation.
+    """
+    checked = request_problems(requests, files, stopword_lines).checkpoint(eager=True)
+    valid = checked.where("valid")
+    order = [F.col(c).asc_nulls_first() for c in SPEC_COLS]
+    specs = (valid.select(*SPEC_COLS).distinct()
+             .withColumn("spec_id", F.row_number().over(Window.orderBy(*order)))
+             .checkpoint(eager=True))
+    specs_b = broadcast_if_bounded(specs)
+
+    # Files of every (variant, corpus) some comparison needs: each needed corpus
+    # is read once and tokenized once per variant that uses it.
+    uses = specs.select("variant", F.explode(F.array("left_corpus", "right_corpus")).alias("corpus")).distinct()
+    listing = broadcast_if_bounded(files.join(uses, "corpus").select("file_id", "corpus", "variant"))
+    tagged = lines.where(F.col("line").isNotNull()).join(listing, "file_id").select(
+        "variant", "corpus", "line_id", "line")
+    needed = unique_lines(tagged, ["variant", "corpus", "line_id", "line"]).select(
+        "variant", "corpus", strip_bom("line").alias("line"))
     tokens = needed.select(
         "variant", "corpus",
         F.explode(F.when(F.col("variant") == "total", whitespace_tokens("line"))
@@ -79,7 +90,7 @@ def run_requests(requests: DataFrame, lines: DataFrame, files: DataFrame, stopwo
     stop = broadcast_if_bounded(all_stopword_lists(stopword_lines))
 
     def side(corpus_col: str, name: str) -> DataFrame:
-        s = specs.select("spec_id", "variant", "stopword_list", F.col(corpus_col).alias("corpus"))
+        s = specs_b.select("spec_id", "variant", "stopword_list", F.col(corpus_col).alias("corpus"))
         paired = counts.join(s, ["variant", "corpus"])
         kept = paired.join(stop, (paired["stopword_list"] == stop["list_name"]) & (paired["word"] == stop["word"]),
                            "left_anti")
