@@ -94,34 +94,44 @@ def top_words_per_corpus(spark: SparkSession, data_dir: str, stop: str = "defaul
     return top_n_per_group(counts, ["corpus"], n)
 
 
-def overlap_sizes(vocab: DataFrame) -> DataFrame:
-    """(corpus_a, corpus_b, shared) for pairs sharing at least one word.
+def word_sets(kept: DataFrame) -> DataFrame:
+    """(corpora, n_words): how many distinct words each exact set of corpora holds.
 
-    Words are grouped by the sorted set of corpora holding them; each distinct
-    set is then expanded into its pairs, so the expansion is per set, not per
-    word.
+    Words are grouped by the sorted set of corpora holding them (at most one
+    entry per corpus, gathered partially before the shuffle); the sets are then
+    counted. The result has one row per distinct set, however large the
+    vocabulary.
     """
-    signatures = vocab.groupBy("word").agg(F.array_sort(F.collect_set("corpus")).alias("corpora"))
-    per_set = signatures.where(F.size("corpora") >= 2).groupBy("corpora").agg(
-        F.count(F.lit(1)).alias("n_words"))
-    expanded = per_set.select(F.explode(ordered_pairs(F.col("corpora"))).alias("p"), "n_words")
+    signatures = kept.groupBy("word").agg(F.array_sort(F.collect_set("corpus")).alias("corpora"))
+    return signatures.groupBy("corpora").agg(F.count(F.lit(1)).alias("n_words"))
+
+
+def overlap_sizes(sets: DataFrame) -> DataFrame:
+    """(corpus_a, corpus_b, shared) from word sets: each set expanded into its pairs."""
+    expanded = sets.where(F.size("corpora") >= 2).select(
+        F.explode(ordered_pairs(F.col("corpora"))).alias("p"), "n_words")
     return expanded.groupBy(F.col("p.a").alias("corpus_a"), F.col("p.b").alias("corpus_b")).agg(
         F.sum("n_words").cast("long").alias("shared"))
 
 
+def vocabulary_sizes(sets: DataFrame) -> DataFrame:
+    """(corpus, vocab) from word sets: a corpus holds every word of each set it belongs to."""
+    return sets.select(F.explode("corpora").alias("corpus"), "n_words").groupBy("corpus").agg(
+        F.sum("n_words").cast("long").alias("vocab"))
+
+
 def corpus_overlap_all_pairs(spark: SparkSession, data_dir: str, stop: str = "default") -> DataFrame:
     """Vocabulary sizes, shared words and Jaccard similarity for every pair of corpora."""
     lines, files, stopwords = _inputs(spark, data_dir, stop)
-    counts = corpus_word_counts(lines, files, stopwords)
-    sizes = counts.groupBy("corpus").agg(F.count(F.lit(1)).alias("vocab"))
-    shared = overlap_sizes(counts.select("corpus", "word"))
-    sizes_b = broadcast_if_bounded(sizes)
+    sets = word_sets(kept_corpus_tokens(lines, files, stopwords)).checkpoint(eager=True)
+    sizes = broadcast_if_bounded(vocabulary_sizes(sets))
+    shared = overlap_sizes(sets)
     out = (
         label_pairs(files)
         .join(shared, ["corpus_a", "corpus_b"], "left")
-        .join(sizes_b.select(F.col("corpus").alias("corpus_a"), F.col("vocab").alias("vocab_a")),
+        .join(sizes.select(F.col("corpus").alias("corpus_a"), F.col("vocab").alias("vocab_a")),
               "corpus_a", "left")
-        .join(sizes_b.select(F.col("corpus").alias("corpus_b"), F.col("vocab").alias("vocab_b")),
+        .join(sizes.select(F.col("corpus").alias("corpus_b"), F.col("vocab").alias("vocab_b")),
               "corpus_b", "left")
     )
     zero = F.lit(0).cast("long")
