@@ -153,8 +153,8 @@ def shard_top_n_merged(spark: SparkSession, data_dir: str, left: str = "alpha",
     sides = side_lines(lines, files, left, right)
     kept = anti_join_stopwords(tokenize(sides, "split", keep=["side", "file_id"]), stopwords)
     right_vocab = kept.where("side = 2").select("word").distinct()
-    matched = kept.where("side = 1").join(right_vocab, "word", "left_semi")
-    per_file = matched.groupBy("file_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    left_counts = kept.where("side = 1").groupBy("file_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    per_file = left_counts.join(right_vocab, "word", "left_semi")
     survivors = top_n_per_group(per_file, ["file_id"], n)
     merged = survivors.groupBy("word").agg(F.sum("cnt").cast("long").alias("cnt"))
     return top_n(merged, n)
