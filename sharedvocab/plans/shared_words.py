@@ -160,6 +160,42 @@ def shard_top_n_merged(spark: SparkSession, data_dir: str, left: str = "alpha",
     return top_n(merged, n)
 
 
+def compare_clean_corpora(clean_lines: DataFrame, stopwords: DataFrame, left: str, right: str,
+                          variant: str = "total", n: int = 20) -> DataFrame:
+    """Rank shared words over an ingested clean lines table (corpus, line_id, line, ...).
+
+    The table already holds each line once with its corpus label, so no
+    de-duplication shuffle is needed, and when it is partitioned by corpus the
+    label filter prunes whole partitions at the scan.
+    """
+    label = F.col("corpus")
+    picked = clean_lines.where(label.isin(left, right) & F.col("line").isNotNull())
+    sides = picked.select(
+        F.explode(F.array_compact(F.array(F.when(label == left, F.lit(1)), F.when(label == right, F.lit(2)))))
+        .alias("side"), "line")
+    return shared_words(kept_side_tokens(sides, stopwords, VARIANT_TOKENIZER[variant]), variant, n)
+
+
+def clean_table_shared_words_total(spark: SparkSession, data_dir: str, left: str = "alpha",
+                                   right: str = "beta", stop: str = "default", n: int = 20) -> DataFrame:
+    """The flagship over the clean lines table that the streaming ingest writes.
+
+    Every landed line is ingested once (exactly-once, partitioned by corpus)
+    into a fresh table, which the batch ranking then reads with partition
+    pruning and without de-duplicating again.
+    """
+    from sharedvocab.session import scratch_path
+    from sharedvocab.streaming.common import line_stream, run_available, table_source
+    from sharedvocab.streaming.ingest import read_clean_lines, start_ingest
+
+    root = scratch_path(spark, "clean-table")
+    files = read_table(spark, data_dir, "corpus_files")
+    run_available(start_ingest(line_stream(spark, table_source(data_dir, "corpus_lines")), files,
+                               root + "/table", root + "/checkpoint"))
+    stopwords = stopword_list(read_table(spark, data_dir, "stopword_lines"), stop)
+    return compare_clean_corpora(read_clean_lines(spark, root + "/table"), stopwords, left, right, "total", n)
+
+
 def documents_shared_words(spark: SparkSession, data_dir: str, variant: str, n: int = 20) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     kept = kept_side_tokens(

@@ -22,6 +22,7 @@ CASES = {
     "shard_top_n_merged": (sw.shard_top_n_merged, sw.SHARD_TOP_N_MERGED_SQL),
     "documents_shared_words_total": (sw.documents_shared_words_total, sw.DOCUMENTS_SHARED_WORDS_TOTAL_SQL),
     "documents_shared_words_left": (sw.documents_shared_words_left, sw.DOCUMENTS_SHARED_WORDS_LEFT_SQL),
+    "clean_table_shared_words_total": (sw.clean_table_shared_words_total, sw.SHARED_WORDS_TOTAL_SQL),
     "tokenize_whitespace": (tq.tokenize_whitespace, tq.TOKENIZE_WHITESPACE_SQL),
     "tokenize_split": (tq.tokenize_split, tq.TOKENIZE_SPLIT_SQL),
     "anti_join_stopwords": (tq.anti_join_stopwords, tq.ANTI_JOIN_STOPWORDS_SQL),
