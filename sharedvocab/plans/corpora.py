@@ -196,7 +196,7 @@ def approx_shared_words_total(spark: SparkSession, data_dir: str, left: str = "a
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent DuckDB SQL, used by the tests.
 
 _CORPUS_LINES = (
     f"SELECT f.corpus, l.line_id, l.line FROM ({q.LINES_ONCE}) l JOIN corpus_files f ON l.file_id = f.file_id "

@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments used by the reference SQL of the queries.
+"""DuckDB SQL fragments for the equivalent SQL that tests compare each query with.
 
 They restate the text rules in DuckDB's dialect: RE2's ``\\s`` lacks the
 vertical tab, so separator classes are spelled out, and the UTF-16 tie-break

@@ -119,7 +119,7 @@ def requested_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent DuckDB SQL, used by the tests.
 
 _LABELS = "SELECT corpus FROM corpus_files WHERE corpus IS NOT NULL"
 _LISTS = "SELECT list_name FROM stopword_lines"

@@ -215,7 +215,7 @@ def documents_shared_words_left(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their own names).
+# Equivalent DuckDB SQL (tables registered as views under their own names), used by the tests.
 
 
 def _shared_sql(left: str, right: str, tokenizer: str, variant: str, stop: str = "default",

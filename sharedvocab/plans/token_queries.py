@@ -172,7 +172,7 @@ def stopword_hits(spark: SparkSession, data_dir: str, left: str = "alpha", right
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent DuckDB SQL, used by the tests.
 
 _ALL_LINES = f"SELECT line_id, file_id, line FROM ({q.LINES_ONCE}) WHERE line IS NOT NULL"
 

@@ -58,7 +58,7 @@ def corpus_word_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_word_counts(spark, root + "/table")
 
 
-# Reference SQL (DuckDB): the table after every line has landed.
+# Equivalent DuckDB SQL, used by the tests: the table after every line has landed.
 CORPUS_WORD_COUNTS_SQL = (
     "SELECT corpus, word, CAST(count(*) AS BIGINT) AS cnt FROM (SELECT f.corpus, "
     "unnest(regexp_extract_all(regexp_replace(l.line, '^\\x{FEFF}', ''), '[^ \\t\\n\\r\\f]+')) AS word "

@@ -1,4 +1,4 @@
-"""Run a query and its DuckDB reference SQL over the same Parquet tables and compare."""
+"""Run a query and its equivalent DuckDB SQL over the same Parquet tables and compare."""
 
 import datetime
 import os

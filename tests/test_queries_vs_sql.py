@@ -1,4 +1,4 @@
-"""Every query with reference SQL matches DuckDB on the small and the odd tables."""
+"""Every query with equivalent SQL matches DuckDB on the small and the odd tables."""
 
 import os
 
