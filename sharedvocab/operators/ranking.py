@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,12 +34,21 @@ def number_rows(
     """Add a BIGINT 1-based position in ``order`` (within each group) without a single-task step."""
     group_cols = list(group_cols or [])
     checkpoint_root(df.sparkSession)
-    numbered = (
-        df.orderBy(*[F.col(c).asc() for c in group_cols], *order)
+    # Range partitioning samples its input in a separate pass; caching the
+    # input for the duration of the numbering keeps that pass from
+    # recomputing it.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = (
+        source.orderBy(*[F.col(c).asc() for c in group_cols], *order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # The eager checkpoint counts the rows and then writes them; the short-lived
+    # cache lets the write reuse the first pass instead of sorting again.
+    numbered = tagged.checkpoint(eager=True)
+    tagged.unpersist()
+    source.unpersist()
     extents = numbered.groupBy("_part", *group_cols).agg(
         F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_rows")
     )

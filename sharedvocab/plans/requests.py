@@ -6,8 +6,10 @@ means every shared word). Instead of running one job per request, the batch:
 
 1. tokenizes each corpus once per tokenizer some request needs and counts
    words per (variant, corpus);
-2. pairs the counts of each distinct comparison (requests repeated under new
-   ids share one), removing the request's stopwords from the counted words;
+2. gathers each word's counts into a map with one entry per corpus and
+   expands it into the corpus pairs that some comparison needs (no join of
+   count tables), then removes each comparison's stopwords; requests
+   repeated under new ids share one comparison;
 3. ranks every comparison with a distributed numbering and hands each request
    its first rows.
 """
@@ -87,17 +89,30 @@ def run_requests(requests: DataFrame, lines: DataFrame, files: DataFrame, stopwo
                   .otherwise(split_tokens("line"))).alias("word"))
     counts = tokens.groupBy("variant", "corpus", "word").agg(F.count(F.lit(1)).alias("cnt"))
 
+    # Each word's counts per corpus, as a map with one entry per corpus holding it.
+    held = counts.groupBy("variant", "word").agg(
+        F.map_from_entries(F.collect_list(F.struct("corpus", "cnt"))).alias("held"))
+    # The (left, right) corpus pairs each variant needs: a few rows, one per variant.
+    wanted_pairs = broadcast_if_bounded(
+        specs.select("variant", "left_corpus", "right_corpus").distinct()
+        .groupBy("variant").agg(F.collect_list(F.struct("left_corpus", "right_corpus")).alias("pairs")))
+    both_sides = held.join(wanted_pairs, "variant").select(
+        "variant", "word", "held",
+        F.explode(F.filter("pairs", lambda p: F.col("held")[p["left_corpus"]].isNotNull()
+                           & F.col("held")[p["right_corpus"]].isNotNull())).alias("p"))
+    paired = both_sides.select(
+        "variant", "word",
+        F.col("p.left_corpus").alias("left_corpus"), F.col("p.right_corpus").alias("right_corpus"),
+        F.col("held")[F.col("p.left_corpus")].alias("c_left"),
+        F.col("held")[F.col("p.right_corpus")].alias("c_right"))
+
+    # One row per comparison and shared word, minus the comparison's stopwords.
+    per_spec = paired.join(specs_b.select("spec_id", "variant", "left_corpus", "right_corpus", "stopword_list"),
+                           ["variant", "left_corpus", "right_corpus"])
     stop = broadcast_if_bounded(all_stopword_lists(stopword_lines))
-
-    def side(corpus_col: str, name: str) -> DataFrame:
-        s = specs_b.select("spec_id", "variant", "stopword_list", F.col(corpus_col).alias("corpus"))
-        paired = counts.join(s, ["variant", "corpus"])
-        kept = paired.join(stop, (paired["stopword_list"] == stop["list_name"]) & (paired["word"] == stop["word"]),
-                           "left_anti")
-        return kept.select("spec_id", "variant", "word", F.col("cnt").alias(name))
-
-    both = side("left_corpus", "c_left").join(side("right_corpus", "c_right").drop("variant"), ["spec_id", "word"])
-    scored = both.select(
+    kept = per_spec.join(
+        stop, (per_spec["stopword_list"] == stop["list_name"]) & (per_spec["word"] == stop["word"]), "left_anti")
+    scored = kept.select(
         "spec_id", "word",
         F.when(F.col("variant") == "total", F.col("c_left") + F.col("c_right"))
         .otherwise(F.col("c_left")).alias("cnt"))
