@@ -18,6 +18,9 @@ from sharedvocab.sources.tables import read_table
 from sharedvocab.streaming.common import table_source, line_stream, run_available
 
 CLEAN_COLUMNS = ["line_id", "corpus", "file_name", "line_no", "line", "landed_at"]
+# Read with an explicit schema so corpus labels come back from the partition
+# folders exactly as written (no type inference of values like "2026").
+CLEAN_SCHEMA = "line_id BIGINT, file_name STRING, line_no BIGINT, line STRING, landed_at TIMESTAMP, corpus STRING"
 
 
 def clean_line_stream(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -42,7 +45,7 @@ def start_ingest(lines: DataFrame, files: DataFrame, target: str, checkpoint: st
 
 def read_clean_lines(spark: SparkSession, target: str) -> DataFrame:
     """The committed rows of a clean lines table, in their column order."""
-    return spark.read.parquet(target).select(*CLEAN_COLUMNS)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(target).select(*CLEAN_COLUMNS)
 
 
 def ingest_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,3 +92,19 @@ def test_upserted_counts_equal_batch_counts(spark, odd_dir, landed_files, tmp_pa
     compacted = str(tmp_path / "compacted")
     word_counts.compact(spark, table, compacted)
     assert {tuple(r) for r in word_counts.read_word_counts(spark, compacted).collect()} == batch
+
+
+def test_ingest_keeps_odd_corpus_labels(spark, tmp_path):
+    # Labels and lines are made up for the test.
+    files_tbl = spark.createDataFrame(
+        [(1, "beta ", "a.txt"), (2, "2026", "b.txt"), (3, None, "c.txt"), (4, "a/b=c%d", "d.txt")],
+        "file_id long, corpus string, file_name string")
+    rows = [(10, 1, 1, "﻿x y", None), (11, 2, 1, "z", None), (12, 3, 1, None, None), (13, 4, 1, "w", None),
+            (10, 1, 1, "﻿x y", None), (14, 5, 1, "unlisted", None)]
+    source = tmp_path / "src"
+    spark.createDataFrame(rows, "line_id long, file_id long, line_no long, line string, landed_at timestamp") \
+        .write.parquet(str(source))
+    table, checkpoint = str(tmp_path / "table"), str(tmp_path / "ck")
+    run_available(ingest.start_ingest(line_stream(spark, str(source)), files_tbl, table, checkpoint))
+    got = sorted((r.line_id, r.corpus, r.line) for r in ingest.read_clean_lines(spark, table).collect())
+    assert got == [(10, "beta ", "x y"), (11, "2026", "z"), (12, None, None), (13, "a/b=c%d", "w")]
