@@ -9,7 +9,6 @@ and the checkpoint make the append exactly-once across stops and restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sharedvocab.functions.text import strip_bom
 from sharedvocab.operators.broadcast import broadcast_if_bounded
