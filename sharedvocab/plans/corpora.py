@@ -6,9 +6,9 @@ that table without joining the vocabulary with itself:
 
 * overlap sizes group words by the set of corpora holding them, then expand
   each distinct set into its corpus pairs;
-* per-pair top words expand each word into the pairs of corpora holding it,
-  which is bounded by the number of corpora, and keep a per-pair limit before
-  the shuffle.
+* per-pair top words use a threshold algorithm over each corpus's ranked
+  words, recounting only candidates and widening the candidate lists only
+  for pairs whose result is not yet proven exact.
 """
 
 from __future__ import annotations
@@ -52,9 +52,7 @@ def label_pairs(files: DataFrame) -> DataFrame:
     The labels are gathered into one array (one entry per corpus) and the
     pairs generated from it, which needs no join.
     """
-    gathered = corpus_labels(files).agg(F.collect_list("corpus").alias("labels"))
-    return gathered.select(F.explode(ordered_pairs(F.col("labels"))).alias("p")).select(
-        F.col("p.a").alias("corpus_a"), F.col("p.b").alias("corpus_b"))
+    return label_pairs_of(corpus_labels(files))
 
 
 def kept_corpus_tokens(lines: DataFrame, files: DataFrame, stopwords: DataFrame) -> DataFrame:
@@ -142,17 +140,86 @@ def corpus_overlap_all_pairs(spark: SparkSession, data_dir: str, stop: str = "de
         F.when(union > 0, sh.cast("double") / union.cast("double")).alias("jaccard"))
 
 
+def pair_top_shared(counts: DataFrame, labels: DataFrame, n: int = 20, first_k: int = 256) -> DataFrame:
+    """(corpus_a, corpus_b, rnk, word, cnt): exact top ``n`` shared words of every label pair.
+
+    A threshold algorithm that never expands a word into all the pairs of
+    corpora holding it:
+
+    1. Each corpus's top ``k`` words are taken with a per-group limit that
+       Spark applies before the shuffle as well as after it.
+    2. For every pair (a, b), the candidates are the top ``k`` words of a and
+       of b; their exact counts on both sides are looked up with a
+       size-checked broadcast of the candidates, and the shared ones scored.
+    3. A word outside both top-``k`` lists scores at most
+       ``kth(a) + kth(b)``. If the ``n``-th candidate score is above that, the
+       candidates' top ``n`` is exact; if either corpus has at most ``k``
+       words, every shared word was a candidate.
+    4. Pairs not settled are retried with ``k`` four times larger, which ends
+       once ``k`` passes the smaller vocabulary.
+
+    The work per round is about (number of pairs) x 2k rows plus one pass
+    over the counts, independent of how many corpora hold each word.
+    """
+    spark = counts.sparkSession
+    counts = counts.select("corpus", "word", "cnt").checkpoint(eager=True)
+    sizes = counts.groupBy("corpus").agg(F.count(F.lit(1)).alias("vocab"))
+    pending = label_pairs_of(labels).join(
+        sizes.select(F.col("corpus").alias("corpus_a"), F.col("vocab").alias("va")), "corpus_a"
+    ).join(sizes.select(F.col("corpus").alias("corpus_b"), F.col("vocab").alias("vb")), "corpus_b")
+    pending = pending.select("corpus_a", "corpus_b", "va", "vb").checkpoint(eager=True)
+    results = []
+    k = max(first_k, n)
+    while pending.limit(1).count() > 0:
+        pairs = broadcast_if_bounded(pending)
+        top = top_n_per_group(counts, ["corpus"], k).checkpoint(eager=True)
+        # Candidate (pair, word) rows: the top-k words of either corpus of the pair.
+        from_a = top.join(pairs, top["corpus"] == pairs["corpus_a"]).select("corpus_a", "corpus_b", "word")
+        from_b = top.join(pairs, top["corpus"] == pairs["corpus_b"]).select("corpus_a", "corpus_b", "word")
+        candidates = broadcast_if_bounded(from_a.unionByName(from_b).distinct().checkpoint(eager=True))
+        # Exact counts of the candidates on both sides, from the full count table.
+        ca = counts.join(candidates.withColumnRenamed("corpus_a", "corpus"), ["corpus", "word"]).select(
+            F.col("corpus").alias("corpus_a"), "corpus_b", "word", F.col("cnt").alias("c_a"))
+        cb = counts.join(candidates.withColumnRenamed("corpus_b", "corpus"), ["corpus", "word"]).select(
+            "corpus_a", F.col("corpus").alias("corpus_b"), "word", F.col("cnt").alias("c_b"))
+        scored = ca.join(cb, ["corpus_a", "corpus_b", "word"]).select(
+            "corpus_a", "corpus_b", "word", (F.col("c_a") + F.col("c_b")).alias("cnt"))
+        best = top_n_per_group(scored, ["corpus_a", "corpus_b"], n).checkpoint(eager=True)
+        # The k-th count of each corpus bounds every word outside its top k.
+        kth = top.where(F.col("rnk") == k).select("corpus", F.col("cnt").alias("kth"))
+        nth = best.where(F.col("rnk") == n).select("corpus_a", "corpus_b", F.col("cnt").alias("nth"))
+        status = (
+            pending.join(nth, ["corpus_a", "corpus_b"], "left")
+            .join(kth.select(F.col("corpus").alias("corpus_a"), F.col("kth").alias("ka")), "corpus_a", "left")
+            .join(kth.select(F.col("corpus").alias("corpus_b"), F.col("kth").alias("kb")), "corpus_b", "left")
+            .withColumn("settled", (F.col("va") <= k) | (F.col("vb") <= k)
+                        | (F.col("nth").isNotNull() & (F.col("nth") > F.col("ka") + F.col("kb"))))
+            .checkpoint(eager=True)
+        )
+        settled = status.where("settled").select("corpus_a", "corpus_b")
+        results.append(best.join(broadcast_if_bounded(settled), ["corpus_a", "corpus_b"], "left_semi"))
+        pending = status.where(~F.col("settled")).select("corpus_a", "corpus_b", "va", "vb")
+        k *= 4
+    if not results:
+        return spark.createDataFrame([], "corpus_a string, corpus_b string, rnk long, word string, cnt long")
+    out = results[0]
+    for more in results[1:]:
+        out = out.unionByName(more)
+    return out.select("corpus_a", "corpus_b", "rnk", "word", "cnt")
+
+
+def label_pairs_of(labels: DataFrame) -> DataFrame:
+    """(corpus_a, corpus_b) for every unordered pair of a (corpus) label table."""
+    gathered = labels.agg(F.collect_list("corpus").alias("labels"))
+    return gathered.select(F.explode(ordered_pairs(F.col("labels"))).alias("p")).select(
+        F.col("p.a").alias("corpus_a"), F.col("p.b").alias("corpus_b"))
+
+
 def all_pairs_shared_words(spark: SparkSession, data_dir: str, stop: str = "default", n: int = 20) -> DataFrame:
     """(corpus_a, corpus_b, rnk, word, cnt): top ``n`` shared words of every pair by a plus b."""
-    counts = corpus_word_counts(*_inputs(spark, data_dir, stop))
-    holders = counts.groupBy("word").agg(
-        F.collect_list(F.struct("corpus", "cnt")).alias("held")).where(F.size("held") >= 2)
-    expanded = holders.select(
-        "word", F.explode(ordered_pairs(F.col("held"), "corpus", lambda x, y: x["cnt"] + y["cnt"])).alias("p"))
-    pair_counts = expanded.select(
-        F.col("p.a").alias("corpus_a"), F.col("p.b").alias("corpus_b"), "word",
-        F.col("p.extra").cast("long").alias("cnt"))
-    return top_n_per_group(pair_counts, ["corpus_a", "corpus_b"], n)
+    lines, files, stopwords = _inputs(spark, data_dir, stop)
+    counts = corpus_word_counts(lines, files, stopwords)
+    return pair_top_shared(counts, corpus_labels(files), n)
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str, stop: str = "default") -> DataFrame:

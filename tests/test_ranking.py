@@ -58,3 +58,28 @@ def test_flagship_plan_has_one_word_shuffle_and_no_python(spark, data_root):
     assert plan.count("hashpartitioning(word") == 1, plan
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
     assert spark.range(1).select(F.lit(1)).count() == 1
+
+
+def test_pair_top_shared_matches_brute_force_when_top_words_are_not_shared(spark):
+    from itertools import combinations
+
+    from sharedvocab.plans.corpora import pair_top_shared
+
+    rng = random.Random(11)
+    rows = []
+    for corpus in ("a", "b", "c", "d"):
+        # Frequent words private to each corpus push the shared ones down the ranking.
+        rows += [(corpus, f"{corpus}-own{i}", 1000 + i) for i in range(30)]
+        rows += [(corpus, f"w{i}", rng.randint(1, 50)) for i in range(60) if rng.random() < 0.7]
+    counts = spark.createDataFrame(rows, "corpus string, word string, cnt long")
+    labels = spark.createDataFrame([("a",), ("b",), ("c",), ("d",), ("e",)], "corpus string")
+    got = sorted(tuple(r) for r in pair_top_shared(counts, labels, n=5, first_k=2).collect())
+    by_corpus = {}
+    for corpus, word, cnt in rows:
+        by_corpus.setdefault(corpus, {})[word] = cnt
+    expected = []
+    for a, b in combinations(sorted(by_corpus), 2):
+        shared = [(w, by_corpus[a][w] + by_corpus[b][w]) for w in by_corpus[a] if w in by_corpus[b]]
+        shared.sort(key=lambda x: (-x[1], x[0].encode("utf-16-be")))
+        expected += [(a, b, i + 1, w, c) for i, (w, c) in enumerate(shared[:5])]
+    assert got == sorted(expected)
