@@ -132,3 +132,18 @@ def test_job_fails_on_existing_output_and_bad_input(spark, tmp_path):
     assert os.listdir(out) == []
     assert job.main([left, str(tmp_path / "nope"), stop, str(tmp_path / "o2")], spark=spark) == 1
     assert job.main(["only-one-arg"], spark=spark) == 1
+
+
+def test_routing_one_folder_by_file_name_drops_other_files(spark, tmp_path):
+    from sharedvocab.operators.routing import route_by_label
+
+    folder = tmp_path / "inputs"
+    folder.mkdir()
+    (folder / "task1-input1.txt").write_text(LEFT)
+    (folder / "task1-input2.txt").write_text(RIGHT)
+    (folder / "stopwords.txt").write_text(STOP)
+    sides = route_by_label(scan_file_name(spark, str(folder)), "task1-input1.txt", "task1-input2.txt")
+    assert sorted(r.side for r in sides.collect()) == [1, 1, 1, 2, 2, 2]
+    kept = kept_side_tokens(sides, read_stopword_file(spark, str(folder / "stopwords.txt")), "whitespace")
+    got = [(r.word, r.cnt) for r in shared_words(kept, "total", 20).orderBy("rnk").collect()]
+    assert got == [("dog", 5), ("cat", 4), ("fish", 3), ("Dog", 2), ("bird", 2)]

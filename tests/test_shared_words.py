@@ -98,3 +98,12 @@ def test_per_shard_truncation_loses_the_winner(spark):
     assert sorted((r.shard, r.word, r.cnt) for r in per_shard.collect()) == [("s1", "a", 3), ("s2", "b", 3)]
     lossy = per_shard.groupBy("word").agg(F.sum("cnt").alias("cnt"))
     assert [(r.word, r.cnt) for r in top_n(lossy, 1).collect()] == [("a", 3)]
+
+
+def test_repartitioning_changes_nothing(spark):
+    base = ranked(spark, LEFT, RIGHT, STOP, "total", 0)
+    sides = lines_df(spark, LEFT, RIGHT)
+    for parts in (1, 3, 7):
+        kept = kept_side_tokens(sides.repartition(parts), stop_df(spark, STOP), "whitespace")
+        got = [(r.rnk, r.word, r.cnt) for r in shared_words(kept, "total", 0).orderBy("rnk").collect()]
+        assert got == base
