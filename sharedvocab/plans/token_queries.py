@@ -215,7 +215,9 @@ TOP_N_PER_SHARD_SQL = (
     f"SELECT file_id, word, CAST(count(*) AS BIGINT) AS cnt FROM ({_KEPT_ALL}) GROUP BY file_id, word)) "
     "WHERE rnk <= 20"
 )
-DEDUP_CORPUS_LINES_SQL = "SELECT DISTINCT line_id, file_id, line_no, line, landed_at FROM corpus_lines"
+DEDUP_CORPUS_LINES_SQL = (
+    "SELECT DISTINCT line_id, file_id, line_no, line, timezone('UTC', landed_at) AS landed_at FROM corpus_lines"
+)
 ROUTE_CORPUS_SQL = (
     "SELECT CAST(CASE WHEN f.file_name = 'dump.txt' THEN 1 ELSE 2 END AS INTEGER) AS side, l.line_id, l.line "
     "FROM (SELECT DISTINCT line_id, file_id, line FROM corpus_lines) l JOIN corpus_files f "

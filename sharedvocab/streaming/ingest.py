@@ -60,6 +60,7 @@ def ingest_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # Equivalent DuckDB SQL, used by the tests: the clean table after every line has landed.
 INGEST_LANDED_LINES_SQL = (
     "SELECT l.line_id, f.corpus, f.file_name, l.line_no, regexp_replace(l.line, '^\\x{FEFF}', '') AS line, "
-    "l.landed_at FROM (SELECT DISTINCT line_id, file_id, line_no, line, landed_at FROM corpus_lines) l "
+    "timezone('UTC', l.landed_at) AS landed_at "
+    "FROM (SELECT DISTINCT line_id, file_id, line_no, line, landed_at FROM corpus_lines) l "
     "JOIN corpus_files f ON l.file_id = f.file_id"
 )
