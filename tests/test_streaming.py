@@ -108,3 +108,43 @@ def test_ingest_keeps_odd_corpus_labels(spark, tmp_path):
     run_available(ingest.start_ingest(line_stream(spark, str(source)), files_tbl, table, checkpoint))
     got = sorted((r.line_id, r.corpus, r.line) for r in ingest.read_clean_lines(spark, table).collect())
     assert got == [(10, "beta ", "x y"), (11, "2026", "z"), (12, None, None), (13, "a/b=c%d", "w")]
+
+
+def _drop_last_commit(checkpoint):
+    """Remove the newest batch commit, as a stop between writing a batch and committing it leaves things."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    return int(last)
+
+
+def test_replayed_batch_changes_nothing(spark, odd_dir, landed_files, tmp_path):
+    files_tbl = read_table(spark, odd_dir, "corpus_files")
+    stop = stopword_list(read_table(spark, odd_dir, "stopword_lines"), "default")
+    source = str(tmp_path / "source")
+    _land(landed_files, source)
+    results, ck_rank = str(tmp_path / "results"), str(tmp_path / "ck-rank")
+    table, ck_counts = str(tmp_path / "table"), str(tmp_path / "ck-counts")
+
+    def start_rank():
+        return live_ranking.start_live_ranking(line_stream(spark, source, max_files_per_trigger=2),
+                                               files_tbl, stop, results, ck_rank)
+
+    def start_counts():
+        return word_counts.start_upserts(line_stream(spark, source, max_files_per_trigger=2), files_tbl,
+                                         table, ck_counts)
+
+    run_available(start_rank())
+    run_available(start_counts())
+    ranking = [tuple(r) for r in live_ranking.published_ranking(spark, results).orderBy("rnk").collect()]
+    counts = {tuple(r) for r in word_counts.read_word_counts(spark, table).collect()}
+    replayed = _drop_last_commit(ck_rank)
+    _drop_last_commit(ck_counts)
+    run_available(start_rank())
+    run_available(start_counts())
+    assert [tuple(r) for r in live_ranking.published_ranking(spark, results).orderBy("rnk").collect()] == ranking
+    assert {tuple(r) for r in word_counts.read_word_counts(spark, table).collect()} == counts
+    assert spark.read.parquet(results).agg(F.max("epoch")).first()[0] == replayed
