@@ -77,11 +77,12 @@ def run_requests(requests: DataFrame, lines: DataFrame, files: DataFrame, stopwo
 
     # Files of every (variant, corpus) some comparison needs: each needed corpus
     # is read once and tokenized once per variant that uses it.
-    uses = specs.select("variant", F.explode(F.array("left_corpus", "right_corpus")).alias("corpus")).distinct()
-    listing = broadcast_if_bounded(files.join(uses, "corpus").select("file_id", "corpus", "variant"))
-    tagged = lines.where(F.col("line").isNotNull()).join(listing, "file_id").select(
-        "variant", "corpus", "line_id", "line")
-    needed = unique_lines(tagged, ["variant", "corpus", "line_id", "line"]).select(
+    uses = broadcast_if_bounded(
+        specs.select("variant", F.explode(F.array("left_corpus", "right_corpus")).alias("corpus")).distinct())
+    listing = broadcast_if_bounded(files.join(uses.select("corpus").distinct(), "corpus").select("file_id", "corpus"))
+    tagged = lines.where(F.col("line").isNotNull()).join(listing, "file_id").select("corpus", "line_id", "line")
+    # Lines are de-duplicated once, then fanned out to the variants that use their corpus.
+    needed = unique_lines(tagged, ["corpus", "line_id", "line"]).join(uses, "corpus").select(
         "variant", "corpus", strip_bom("line").alias("line"))
     tokens = needed.select(
         "variant", "corpus",
