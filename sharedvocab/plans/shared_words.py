@@ -36,6 +36,7 @@ DOCUMENT_STOPWORDS = (
 
 
 def score(variant: str):
+    """Score column of a shared word from its side counts ``c_left`` and ``c_right``."""
     if variant == "total":
         return F.col("c_left") + F.col("c_right")
     if variant == "left":
