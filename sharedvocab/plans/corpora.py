@@ -28,7 +28,7 @@ from sharedvocab.operators.sketches import (
     theta_sketches,
     vocabulary_size,
 )
-from sharedvocab.operators.tokenize import token_count, tokenize
+from sharedvocab.operators.tokenize import tokenize
 from sharedvocab.plans import duckdb_sql as q
 from sharedvocab.sources.stopwords import stopword_list
 from sharedvocab.sources.tables import all_lines, corpus_lines, read_table
@@ -73,11 +73,17 @@ def corpus_token_stats(spark: SparkSession, data_dir: str, stop: str = "default"
     labelled = corpus_lines(lines, files, keep_null=True)
     line_stats = labelled.groupBy("corpus").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("line").isNull()).alias("n_null_lines"),
-        F.sum(token_count("whitespace", "line")).alias("n_tokens"))
-    kept = anti_join_stopwords(tokenize(labelled, "whitespace", keep=["corpus"]), stopwords)
-    word_stats = word_count(kept, ["corpus"]).groupBy("corpus").agg(
-        F.sum("cnt").alias("n_kept"), F.count(F.lit(1)).alias("n_words"))
+        F.count_if(F.col("line").isNull()).alias("n_null_lines"))
+    # Each line is tokenized once; stopwords are flagged, not dropped, so one
+    # aggregation gives all tokens, kept tokens and distinct kept words.
+    flags = broadcast_if_bounded(stopwords.select("word", F.lit(True).alias("_stop")).distinct())
+    tokens = tokenize(labelled, "whitespace", keep=["corpus"]).join(flags, "word", "left")
+    per_word = tokens.groupBy("corpus", "word").agg(
+        F.count(F.lit(1)).alias("cnt"), F.max(F.col("_stop").isNotNull()).alias("_stop"))
+    word_stats = per_word.groupBy("corpus").agg(
+        F.sum("cnt").alias("n_tokens"),
+        F.sum(F.when(~F.col("_stop"), F.col("cnt")).otherwise(F.lit(0))).alias("n_kept"),
+        F.count_if(~F.col("_stop")).alias("n_words"))
     out = n_files.join(line_stats, "corpus", "left").join(word_stats, "corpus", "left")
     zero = F.lit(0).cast("long")
     return out.select(
