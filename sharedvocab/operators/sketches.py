@@ -129,8 +129,11 @@ def _local_side_frequent(share: float):
 
 
 def approximate_shared_top(side_tokens: DataFrame, n: int = 20, local_share: float = LOCAL_SHARE,
-                           slack: float = 0.02) -> DataFrame:
-    """(rnk, word, est_cnt): the top ``n`` shared words by left plus right occurrences.
+                           slack: float = 0.02, variant: str = "total") -> DataFrame:
+    """(rnk, word, est_cnt): the top ``n`` shared words by left plus right (or left) occurrences.
+
+    ``variant`` is ``total`` (score left plus right) or ``left`` (score left
+    occurrences only); the tokens' tokenizer is the caller's choice.
 
     1. Each task counts its (side, word) tokens and keeps the words holding at
        least ``local_share`` of its tokens, so a word's summed estimate
@@ -151,20 +154,29 @@ def approximate_shared_top(side_tokens: DataFrame, n: int = 20, local_share: flo
     from sharedvocab.operators.counts import shared_side_counts
     from sharedvocab.operators.ranking import top_n
 
+    def scored(df: DataFrame, left: str, right: str) -> DataFrame:
+        value = F.col(left) + F.col(right) if variant == "total" else F.col(left)
+        return df.withColumn("score", value)
+
+    if variant not in ("total", "left"):
+        raise ValueError(f"unknown variant {variant!r}; use 'total' or 'left'")
     tokens = side_tokens.select("side", "word")
     local = tokens.mapInArrow(_local_side_frequent(local_share), "word string, l long, r long")
     merged = local.groupBy("word").agg(F.sum("l").alias("l"), F.sum("r").alias("r")).checkpoint(eager=True)
     total = merged.where(F.col("word").isNull()).select(F.sum("l")).first()[0] or 0
-    sure = merged.where(F.col("word").isNotNull() & (F.col("l") > 0) & (F.col("r") > 0))
-    bound_row = sure.select((F.col("l") + F.col("r")).alias("s")).orderBy(F.col("s").desc()).limit(n) \
-        .agg(F.count(F.lit(1)).alias("k"), F.min("s").alias("b")).first()
+    estimates = scored(merged.where(F.col("word").isNotNull()), "l", "r")
+    sure = estimates.where((F.col("l") > 0) & (F.col("r") > 0))
+    bound_row = sure.select("score").orderBy(F.col("score").desc()).limit(n) \
+        .agg(F.count(F.lit(1)).alias("k"), F.min("score").alias("b")).first()
     threshold = None
     if n > 0 and bound_row.k == n:
         threshold = (1 - slack) * bound_row.b - local_share * total
+
+    def exact_top(rows: DataFrame) -> DataFrame:
+        counted = scored(shared_side_counts(rows), "c_left", "c_right").select("word", F.col("score").alias("cnt"))
+        return top_n(counted, n).select("rnk", "word", F.col("cnt").cast("double").alias("est_cnt"))
+
     if threshold is None or threshold <= 0:
-        exact = top_n(shared_side_counts(tokens).select("word", "cnt"), n)
-        return exact.select("rnk", "word", F.col("cnt").cast("double").alias("est_cnt"))
-    candidates = broadcast_if_bounded(
-        merged.where(F.col("word").isNotNull() & ((F.col("l") + F.col("r")) >= threshold)).select("word"))
-    recount = shared_side_counts(tokens.join(candidates, "word", "left_semi")).select("word", "cnt")
-    return top_n(recount, n).select("rnk", "word", F.col("cnt").cast("double").alias("est_cnt"))
+        return exact_top(tokens)
+    candidates = broadcast_if_bounded(estimates.where(F.col("score") >= threshold).select("word"))
+    return exact_top(tokens.join(candidates, "word", "left_semi"))

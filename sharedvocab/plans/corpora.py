@@ -265,7 +265,18 @@ def approx_shared_words_total(spark: SparkSession, data_dir: str, left: str = "a
 
     lines, files, stopwords = _inputs(spark, data_dir, stop)
     kept = kept_side_tokens(side_lines(lines, files, left, right), stopwords, "whitespace")
-    return approximate_shared_top(kept, n)
+    return approximate_shared_top(kept, n, variant="total")
+
+
+def approx_shared_words_left(spark: SparkSession, data_dir: str, left: str = "alpha", right: str = "beta",
+                             stop: str = "default", n: int = 20) -> DataFrame:
+    """(rnk, word, est_cnt): top ``n`` left words also found on the right, by left count (split tokens)."""
+    from sharedvocab.plans.shared_words import kept_side_tokens
+    from sharedvocab.sources.tables import side_lines
+
+    lines, files, stopwords = _inputs(spark, data_dir, stop)
+    kept = kept_side_tokens(side_lines(lines, files, left, right), stopwords, "split")
+    return approximate_shared_top(kept, n, variant="left")
 
 
 # ---------------------------------------------------------------------------

@@ -10,6 +10,7 @@ from sharedvocab.operators.sketches import approximate_shared_top, frequent_word
 from sharedvocab.operators.tokenize import tokenize
 from sharedvocab.plans import corpora as co
 from sharedvocab.plans import token_queries as tq
+from sharedvocab.plans import shared_words as sw
 from sharedvocab.plans.shared_words import shared_word_side_counts
 
 
@@ -53,9 +54,14 @@ def test_frequent_words_bounds(spark, data_dir):
         assert abs(value - counts[word]) <= 0.0001 * total
 
 
-def test_approx_shared_top_bounds(spark, data_dir):
-    exact = {r.word: r.cnt for r in shared_word_side_counts(spark, data_dir).collect()}
-    rows = co.approx_shared_words_total(spark, data_dir).collect()
+@pytest.mark.parametrize("variant", ["total", "left"])
+def test_approx_shared_top_bounds(spark, data_dir, variant):
+    if variant == "total":
+        exact = {r.word: r.cnt for r in shared_word_side_counts(spark, data_dir).collect()}
+        rows = co.approx_shared_words_total(spark, data_dir).collect()
+    else:
+        exact = {r.word: r.cnt for r in sw.shared_words_left(spark, data_dir, n=0).collect()}
+        rows = co.approx_shared_words_left(spark, data_dir).collect()
     scores = sorted(exact.values(), reverse=True)
     assert len(rows) == min(20, len(scores))
     s20 = scores[19]
@@ -86,4 +92,7 @@ def test_approx_shared_top_on_made_rows(spark):
     tokens = tokenize(lines_df(spark, left, right), "whitespace", keep=["side"]).repartition(3)
     got = [(r.rnk, r.word, r.est_cnt) for r in approximate_shared_top(tokens, 3).orderBy("rnk").collect()]
     assert got == [(1, "q", 5.0), (2, "x", 4.0), (3, "y", 3.0)]
+    got = [(r.rnk, r.word, r.est_cnt)
+           for r in approximate_shared_top(tokens, 3, variant="left").orderBy("rnk").collect()]
+    assert got == [(1, "q", 4.0), (2, "x", 3.0), (3, "y", 2.0)]
     assert approximate_shared_top(tokens.where(F.col("side") == 1), 3).count() == 0
