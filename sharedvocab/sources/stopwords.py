@@ -49,5 +49,5 @@ def read_stopword_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def fixed_stopwords(spark: SparkSession, words: list[str]) -> DataFrame:
-    """A stopword set given in code."""
-    return spark.createDataFrame([(w,) for w in words], "word string").distinct()
+    """A stopword set given in code (a handful of words, de-duplicated here)."""
+    return spark.createDataFrame([(w,) for w in sorted(set(words))], "word string")
