@@ -50,5 +50,6 @@ def tokenize_split(df: DataFrame, line_col: str = "line", keep=None, with_pos: b
 
 
 def token_count(tokenizer: str, line: str | Column = "line") -> Column:
-    """Number of tokens of a line; 0 for a null line."""
-    return F.coalesce(F.size(token_array(tokenizer, line)), F.lit(0)).cast("long")
+    """Number of tokens of a line; 0 for a null line (whatever ``size`` returns for null)."""
+    c = F.col(line) if isinstance(line, str) else line
+    return F.when(c.isNull(), F.lit(0)).otherwise(F.size(token_array(tokenizer, c))).cast("long")
