@@ -12,6 +12,7 @@ from sharedvocab.sinks.text_sink import write_count_word, write_word_count
 from sharedvocab.sources.stopwords import read_stopword_file
 from sharedvocab.sources.text_files import lines_per_file_name, scan_file_name, scan_text_lines
 
+# Two tiny corpora and a stopword file, made up for the test.
 LEFT = "the cat sat on the mat\ncat cat dog Dog\nbird, bird fish\n"
 RIGHT = "the dog dog dog dog\ncat bird fish fish\non Dog owl\n"
 STOP = "the\t100\non\n"

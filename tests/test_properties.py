@@ -42,6 +42,7 @@ def brute(left, right, stop, variant, n):
     return [(i + 1, w, c) for i, (w, c) in enumerate(scored)]
 
 
+# Random lines made up by the test from the alphabet above.
 lines = st.lists(st.text(alphabet=ALPHABET, max_size=12), max_size=8)
 
 

@@ -11,6 +11,7 @@ from sharedvocab.operators.sets import intersect_vocabulary, union_all_tokens
 from sharedvocab.operators.tokenize import tokenize
 from sharedvocab.plans.shared_words import kept_side_tokens, shared_words
 
+# Two tiny corpora and a stopword file, made up for the test.
 LEFT = ["the cat sat on the mat", "cat cat dog Dog", "bird, bird fish"]
 RIGHT = ["the dog dog dog dog", "cat bird fish fish", "on Dog owl"]
 STOP = "the\t100\non\n"
