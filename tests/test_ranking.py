@@ -57,6 +57,8 @@ def test_flagship_plan_has_one_word_shuffle_and_no_python(spark, data_root):
     assert "TakeOrderedAndProject" in plan
     assert plan.count("hashpartitioning(word") == 1, plan
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+    assert "ReadSchema: struct<line_id:bigint,file_id:bigint,line:string>" in plan
+    assert "In(corpus, [alpha,beta])" in plan
     assert spark.range(1).select(F.lit(1)).count() == 1
 
 
