@@ -148,3 +148,19 @@ def test_routing_one_folder_by_file_name_drops_other_files(spark, tmp_path):
     kept = kept_side_tokens(sides, read_stopword_file(spark, str(folder / "stopwords.txt")), "whitespace")
     got = [(r.word, r.cnt) for r in shared_words(kept, "total", 20).orderBy("rnk").collect()]
     assert got == [("dog", 5), ("cat", 4), ("fish", 3), ("Dog", 2), ("bird", 2)]
+
+
+def test_stopword_file_with_byte_order_mark(spark, tmp_path):
+    path = tmp_path / "stop-bom.txt"
+    path.write_bytes("﻿the\t1\r\nof\n".encode())
+    assert {r.word for r in read_stopword_file(spark, str(path)).collect()} == {"the", "of"}
+
+
+def test_job_on_empty_corpus_writes_an_empty_file(spark, tmp_path):
+    left, right, stop = _write_inputs(tmp_path)
+    empty = tmp_path / "empty"
+    empty.mkdir()
+    (empty / "nothing.txt").write_text("")
+    out = str(tmp_path / "out-empty")
+    assert job.main([left, str(empty), stop, out], spark=spark) == 0
+    assert "".join(open(os.path.join(out, f)).read() for f in part_files(out)) == ""
