@@ -64,3 +64,46 @@ INGEST_LANDED_LINES_SQL = (
     "FROM (SELECT DISTINCT line_id, file_id, line_no, line, landed_at FROM corpus_lines) l "
     "JOIN corpus_files f ON l.file_id = f.file_id"
 )
+
+
+def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run the ingest: ``SOURCE LISTING TARGET CHECKPOINT [--once] [--files-per-batch N]``.
+
+    SOURCE is a folder (or glob) where Parquet files of landed lines arrive,
+    LISTING the Parquet file listing, TARGET the clean table and CHECKPOINT
+    the query's checkpoint folder (both on shared storage). Without
+    ``--once`` the query keeps running and picks up new files as they land.
+    Returns 0 on success and 1 on failure.
+    """
+    import argparse
+    import sys
+
+    from sharedvocab.session import build_session
+
+    parser = argparse.ArgumentParser(prog="sharedvocab.streaming.ingest", description="Ingest landed lines.")
+    parser.add_argument("source")
+    parser.add_argument("listing")
+    parser.add_argument("target")
+    parser.add_argument("checkpoint")
+    parser.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    parser.add_argument("--files-per-batch", type=int, default=None)
+    try:
+        args = parser.parse_args(sys.argv[1:] if argv is None else argv)
+    except SystemExit:
+        return 1
+    try:
+        session = spark or build_session("sharedvocab-ingest")
+        lines = line_stream(session, args.source, args.files_per_batch)
+        query = start_ingest(lines, session.read.parquet(args.listing), args.target, args.checkpoint,
+                             available_now=args.once)
+        run_available(query)
+    except Exception as exc:
+        print(f"sharedvocab.streaming.ingest failed: {exc}", file=sys.stderr)
+        return 1
+    return 0
+
+
+if __name__ == "__main__":
+    import sys
+
+    sys.exit(main())

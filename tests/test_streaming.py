@@ -148,3 +148,18 @@ def test_replayed_batch_changes_nothing(spark, odd_dir, landed_files, tmp_path):
     assert [tuple(r) for r in live_ranking.published_ranking(spark, results).orderBy("rnk").collect()] == ranking
     assert {tuple(r) for r in word_counts.read_word_counts(spark, table).collect()} == counts
     assert spark.read.parquet(results).agg(F.max("epoch")).first()[0] == replayed
+
+
+def test_ingest_command_runs_once_and_resumes(spark, odd_dir, landed_files, tmp_path):
+    source = str(tmp_path / "source")
+    _land(landed_files[:2], source)
+    listing = os.path.join(odd_dir, "corpus_files.parquet")
+    args = [source, listing, str(tmp_path / "table"), str(tmp_path / "ck"), "--once"]
+    assert ingest.main(args, spark=spark) == 0
+    first = ingest.read_clean_lines(spark, str(tmp_path / "table")).count()
+    _land(landed_files[2:], source)
+    assert ingest.main(args, spark=spark) == 0
+    got = ingest.read_clean_lines(spark, str(tmp_path / "table"))
+    assert got.count() > first
+    assert got.count() == got.select("line_id").distinct().count()
+    assert ingest.main(["too", "few"], spark=spark) == 1
