@@ -54,9 +54,10 @@ def test_empty_results_keep_schema(spark):
     for left, right in cases:
         stop = "a\nb\n" if left == right else "zzz\n"
         kept = kept_side_tokens(lines_df(spark, left, right), stop_df(spark, stop), "whitespace")
-        out = shared_words(kept, "total", 20)
-        assert out.count() == 0
-        assert out.columns == ["rnk", "word", "cnt"]
+        for n in (20, 0):
+            out = shared_words(kept, "total", n)
+            assert out.count() == 0
+            assert out.columns == ["rnk", "word", "cnt"]
 
 
 def test_repeated_stopwords_change_nothing(spark):
