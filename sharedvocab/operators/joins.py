@@ -1,8 +1,11 @@
 """Word-keyed joins: stopword removal and the two ways of matching shared words.
 
-Only stopword lists are broadcast by hint, after a size check. Vocabularies grow
-with the data, so their joins are left to adaptive execution, which broadcasts
-a side only when its measured size is small and splits skewed keys otherwise.
+Every broadcast is preceded by a size check. Stopword lists are small by
+nature. A matching vocabulary (distinct words) is far smaller than the token
+stream it filters, so it is materialized once and broadcast when it has at
+most ``VOCABULARY_BROADCAST_ROWS`` words: the token stream is then filtered
+where it is, without a shuffle. A larger vocabulary falls back to a shuffle
+join, where adaptive execution splits the partitions of frequent words.
 """
 
 from __future__ import annotations
@@ -11,6 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharedvocab.operators.broadcast import broadcast_if_bounded
+from sharedvocab.session import checkpoint_root
+
+# Distinct words a matching vocabulary may hold and still be broadcast.
+VOCABULARY_BROADCAST_ROWS = 5_000_000
 
 
 def anti_join_stopwords(tokens: DataFrame, stopwords: DataFrame, word_col: str = "word") -> DataFrame:
@@ -24,9 +31,13 @@ def anti_join_stopwords(tokens: DataFrame, stopwords: DataFrame, word_col: str =
 
 
 def semi_join_left(left_tokens: DataFrame, right_tokens: DataFrame, word_col: str = "word") -> DataFrame:
-    """Every left token whose word also occurs on the right (second variant's matching)."""
-    right_vocab = right_tokens.select(word_col).distinct()
-    return left_tokens.join(right_vocab, word_col, "left_semi")
+    """Every left token whose word also occurs on the right (second variant's matching).
+
+    The right vocabulary is materialized (checkpointed) when this is called.
+    """
+    checkpoint_root(left_tokens.sparkSession)
+    right_vocab = right_tokens.select(word_col).distinct().checkpoint(eager=True)
+    return left_tokens.join(broadcast_if_bounded(right_vocab, VOCABULARY_BROADCAST_ROWS), word_col, "left_semi")
 
 
 def shared_vocabulary(side_tokens: DataFrame, word_col: str = "word", side_col: str = "side") -> DataFrame:
@@ -41,6 +52,10 @@ def shared_vocabulary(side_tokens: DataFrame, word_col: str = "word", side_col:
 
 
 def semi_join_both(side_tokens: DataFrame, word_col: str = "word", side_col: str = "side") -> DataFrame:
-    """Every token, of either side, whose word is in the shared vocabulary (first variant)."""
-    shared = shared_vocabulary(side_tokens, word_col, side_col)
-    return side_tokens.join(shared, word_col, "left_semi")
+    """Every token, of either side, whose word is in the shared vocabulary (first variant).
+
+    The shared vocabulary is materialized (checkpointed) when this is called.
+    """
+    checkpoint_root(side_tokens.sparkSession)
+    shared = shared_vocabulary(side_tokens, word_col, side_col).checkpoint(eager=True)
+    return side_tokens.join(broadcast_if_bounded(shared, VOCABULARY_BROADCAST_ROWS), word_col, "left_semi")
