@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharedvocab.operators.counts import side_counts
-from sharedvocab.operators.joins import anti_join_stopwords
+from sharedvocab.operators.joins import anti_join_stopwords, semi_join_left
 from sharedvocab.operators.ranking import top_n, top_n_per_group
 from sharedvocab.operators.tokenize import tokenize
 from sharedvocab.plans import duckdb_sql as q
@@ -153,9 +153,8 @@ def shard_top_n_merged(spark: SparkSession, data_dir: str, left: str = "alpha",
     lines, files, stopwords = _corpus_inputs(spark, data_dir, stop)
     sides = side_lines(lines, files, left, right)
     kept = anti_join_stopwords(tokenize(sides, "split", keep=["side", "file_id"]), stopwords)
-    right_vocab = kept.where("side = 2").select("word").distinct()
     left_counts = kept.where("side = 1").groupBy("file_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
-    per_file = left_counts.join(right_vocab, "word", "left_semi")
+    per_file = semi_join_left(left_counts, kept.where("side = 2"))
     survivors = top_n_per_group(per_file, ["file_id"], n)
     merged = survivors.groupBy("word").agg(F.sum("cnt").cast("long").alias("cnt"))
     return top_n(merged, n)
