@@ -3,7 +3,8 @@
 Every broadcast is preceded by a size check. Stopword lists are small by
 nature. A matching vocabulary (distinct words) is far smaller than the token
 stream it filters, so it is materialized once and broadcast when it has at
-most ``VOCABULARY_BROADCAST_ROWS`` words: the token stream is then filtered
+most ``VOCABULARY_BROADCAST_ROWS`` words (or the session setting
+``sharedvocab.broadcast.vocabularyRows``): the token stream is then filtered
 where it is, without a shuffle. A larger vocabulary falls back to a shuffle
 join, where adaptive execution splits the partitions of frequent words.
 """
@@ -16,10 +17,16 @@ from pyspark.sql import functions as F
 from sharedvocab.operators.broadcast import broadcast_if_bounded
 from sharedvocab.session import checkpoint_root
 
-# Distinct words a matching vocabulary may hold and still be broadcast.
+# Distinct words a matching vocabulary may hold and still be broadcast; a session
+# can override it with the setting ``sharedvocab.broadcast.vocabularyRows``.
 VOCABULARY_BROADCAST_ROWS = 5_000_000
 
 
+def vocabulary_limit(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get("sharedvocab.broadcast.vocabularyRows", None)
+    return int(value) if value else VOCABULARY_BROADCAST_ROWS
+
+
 def anti_join_stopwords(tokens: DataFrame, stopwords: DataFrame, word_col: str = "word") -> DataFrame:
     """Drop every token equal to a stopword; other occurrences stay, duplicates included.
 
@@ -37,7 +44,7 @@ def semi_join_left(left_tokens: DataFrame, right_tokens: DataFrame, word_col: st
     """
     checkpoint_root(left_tokens.sparkSession)
     right_vocab = right_tokens.select(word_col).distinct().checkpoint(eager=True)
-    return left_tokens.join(broadcast_if_bounded(right_vocab, VOCABULARY_BROADCAST_ROWS), word_col, "left_semi")
+    return left_tokens.join(broadcast_if_bounded(right_vocab, vocabulary_limit(right_vocab)), word_col, "left_semi")
 
 
 def shared_vocabulary(side_tokens: DataFrame, word_col: str = "word", side_col: str = "side") -> DataFrame:
@@ -58,4 +65,4 @@ def semi_join_both(side_tokens: DataFrame, word_col: str = "word", side_col: str
     """
     checkpoint_root(side_tokens.sparkSession)
     shared = shared_vocabulary(side_tokens, word_col, side_col).checkpoint(eager=True)
-    return side_tokens.join(broadcast_if_bounded(shared, VOCABULARY_BROADCAST_ROWS), word_col, "left_semi")
+    return side_tokens.join(broadcast_if_bounded(shared, vocabulary_limit(shared)), word_col, "left_semi")

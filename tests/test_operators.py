@@ -89,3 +89,25 @@ def test_requests_rank_each_valid_comparison(spark):
         (6, 1, "y", 3),
     ]
     assert run_requests(requests.where(F.col("request_id") == 2), lines, files, stop).count() == 0
+
+
+def test_vocabulary_join_falls_back_to_shuffle_over_the_bound(spark):
+    from sharedvocab.operators.joins import semi_join_both
+
+    rows = [(1, "a"), (1, "b"), (2, "a"), (2, "c"), (1, "a")]
+    tokens = spark.createDataFrame(rows, "side int, word string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        spark.conf.set("sharedvocab.broadcast.vocabularyRows", "0")
+        over = semi_join_both(tokens)
+        assert "BroadcastHashJoin" not in _plan(over)
+        spark.conf.set("sharedvocab.broadcast.vocabularyRows", "10")
+        under = semi_join_both(tokens)
+        assert "BroadcastHashJoin" in _plan(under)
+        for df in (over, under):
+            assert sorted((r.side, r.word) for r in df.collect()) == [(1, "a"), (1, "a"), (2, "a")]
+    finally:
+        for key in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold",
+                    "sharedvocab.broadcast.vocabularyRows"):
+            spark.conf.unset(key)
