@@ -10,7 +10,8 @@ work if it does. With ``--variant total`` (default) the job writes
 plus right occurrences; with ``--variant left`` it writes ``word<TAB>count``
 lines of left words also found on the right, scored by left occurrences.
 ``--top-n`` (default 20) limits the rows; zero or below writes every shared
-word, possibly over several part files in rank order. The exit status is 0 on
+word. Up to 100,000 rows go to one part file; more are written over several
+part files whose name order is rank order. The exit status is 0 on
 success and 1 on failure.
 """
 
@@ -22,6 +23,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharedvocab.operators.ranking import MAX_ORDERED_LIMIT
 from sharedvocab.plans.shared_words import VARIANT_TOKENIZER, kept_side_tokens, shared_words
 from sharedvocab.session import build_session, path_exists
 from sharedvocab.sinks.text_sink import COUNT_WORD, WORD_COUNT, write_ranked_text
@@ -47,7 +49,9 @@ def run(spark: SparkSession, left: str, right: str, stopwords: str, output: str,
         raise FileExistsError(f"output folder already exists: {output}")
     ranked = compare_folders(spark, left, right, stopwords, variant, n)
     fields = COUNT_WORD if variant == "total" else WORD_COUNT
-    write_ranked_text(ranked, output, fields, single_file=n > 0)
+    # A bounded result is one file; an unbounded or very large one is written as
+    # rank-ordered part files so no single task writes it all.
+    write_ranked_text(ranked, output, fields, single_file=0 < n <= MAX_ORDERED_LIMIT)
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
