@@ -11,6 +11,7 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_limit(df: DataFrame) -> int:
+    """Largest lookup table (in rows) that may be broadcast in this session."""
     value = df.sparkSession.conf.get("sharedvocab.broadcast.maxRows", None)
     return int(value) if value else DEFAULT_BROADCAST_ROWS
 

@@ -23,6 +23,7 @@ VOCABULARY_BROADCAST_ROWS = 5_000_000
 
 
 def vocabulary_limit(df: DataFrame) -> int:
+    """Largest matching vocabulary (in words) that may be broadcast in this session."""
     value = df.sparkSession.conf.get("sharedvocab.broadcast.vocabularyRows", None)
     return int(value) if value else VOCABULARY_BROADCAST_ROWS
 
