@@ -13,6 +13,7 @@ that table without joining the vocabulary with itself:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,11 +179,13 @@ def pair_top_shared(counts: DataFrame, labels: DataFrame, n: int = 20, first_k:
     k = max(first_k, n)
     while pending.limit(1).count() > 0:
         pairs = broadcast_if_bounded(pending)
-        top = top_n_per_group(counts, ["corpus"], k).checkpoint(eager=True)
+        # Round-local inputs are cached for the round; what outlives it is checkpointed.
+        top = top_n_per_group(counts, ["corpus"], k).persist(StorageLevel.MEMORY_AND_DISK)
         # Candidate (pair, word) rows: the top-k words of either corpus of the pair.
         from_a = top.join(pairs, top["corpus"] == pairs["corpus_a"]).select("corpus_a", "corpus_b", "word")
         from_b = top.join(pairs, top["corpus"] == pairs["corpus_b"]).select("corpus_a", "corpus_b", "word")
-        candidates = broadcast_if_bounded(from_a.unionByName(from_b).distinct().checkpoint(eager=True))
+        listed = from_a.unionByName(from_b).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        candidates = broadcast_if_bounded(listed)
         # Exact counts of the candidates on both sides, from the full count table.
         ca = counts.join(candidates.withColumnRenamed("corpus_a", "corpus"), ["corpus", "word"]).select(
             F.col("corpus").alias("corpus_a"), "corpus_b", "word", F.col("cnt").alias("c_a"))
@@ -202,6 +205,8 @@ def pair_top_shared(counts: DataFrame, labels: DataFrame, n: int = 20, first_k:
                         | (F.col("nth").isNotNull() & (F.col("nth") > F.col("ka") + F.col("kb"))))
             .checkpoint(eager=True)
         )
+        top.unpersist()
+        listed.unpersist()
         settled = status.where("settled").select("corpus_a", "corpus_b")
         results.append(best.join(broadcast_if_bounded(settled), ["corpus_a", "corpus_b"], "left_semi"))
         pending = status.where(~F.col("settled")).select("corpus_a", "corpus_b", "va", "vb")
