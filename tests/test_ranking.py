@@ -85,3 +85,17 @@ def test_pair_top_shared_matches_brute_force_when_top_words_are_not_shared(spark
         shared.sort(key=lambda x: (-x[1], x[0].encode("utf-16-be")))
         expected += [(a, b, i + 1, w, c) for i, (w, c) in enumerate(shared[:5])]
     assert got == sorted(expected)
+
+
+def test_per_group_limits_and_sketches_plan_as_intended(spark, data_root):
+    from sharedvocab.plans import corpora as co
+
+    tiny = os.path.join(data_root, "sf0.001")
+    top = co.top_words_per_corpus(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in top and "Partial" in top
+    sizes = co.approx_vocabulary_size(spark, tiny)
+    sizes.collect()
+    plan = sizes._jdf.queryExecution().executedPlan().toString()
+    # Distinct words are estimated per corpus without shuffling the vocabulary.
+    assert "hashpartitioning(corpus" in plan
+    assert "hashpartitioning(word" not in plan and "hashpartitioning(corpus, word" not in plan
