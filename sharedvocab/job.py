@@ -23,6 +23,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharedvocab.operators.partitioning import spread
 from sharedvocab.operators.ranking import MAX_ORDERED_LIMIT
 from sharedvocab.plans.shared_words import VARIANT_TOKENIZER, kept_side_tokens, shared_words
 from sharedvocab.session import build_session, path_exists
@@ -36,6 +37,8 @@ def compare_folders(spark: SparkSession, left: str, right: str, stopwords: str,
     """(rnk, word, cnt) for the shared words of two folders of text files."""
     sides = scan_text_lines(spark, left).select(F.lit(1).alias("side"), "line").unionByName(
         scan_text_lines(spark, right).select(F.lit(2).alias("side"), "line"))
+    # gzip files cannot be split, so a few large ones would leave most cores idle while tokenizing.
+    sides = spread(sides)
     kept = kept_side_tokens(sides, read_stopword_file(spark, stopwords), VARIANT_TOKENIZER[variant])
     return shared_words(kept, variant, n)
 
