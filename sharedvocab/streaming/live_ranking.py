@@ -83,3 +83,51 @@ def stream_shared_words_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_shared_words_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live top 20 left words also found on the right by left count, after every landed line."""
     return _run(spark, data_dir, "left")
+
+
+def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Keep a ranking current: ``SOURCE LISTING STOPWORD_LINES RESULTS CHECKPOINT [options]``.
+
+    SOURCE is where Parquet files of landed lines arrive, LISTING the Parquet
+    file listing, STOPWORD_LINES the Parquet stopword lists, RESULTS the table
+    of published rankings (one epoch per batch) and CHECKPOINT the query's
+    checkpoint folder. Options: ``--left``, ``--right`` (corpus labels),
+    ``--variant total|left``, ``--stopword-list``, ``--top-n``,
+    ``--files-per-batch`` and ``--once``. Returns 0 on success, 1 on failure.
+    """
+    import argparse
+    import sys
+
+    from sharedvocab.session import build_session
+
+    parser = argparse.ArgumentParser(prog="sharedvocab.streaming.live_ranking", description="Live shared words.")
+    for name in ("source", "listing", "stopword_lines", "results", "checkpoint"):
+        parser.add_argument(name)
+    parser.add_argument("--left", default="alpha")
+    parser.add_argument("--right", default="beta")
+    parser.add_argument("--variant", default="total", choices=sorted(VARIANT_TOKENIZER))
+    parser.add_argument("--stopword-list", default="default")
+    parser.add_argument("--top-n", type=int, default=20)
+    parser.add_argument("--files-per-batch", type=int, default=None)
+    parser.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    try:
+        args = parser.parse_args(sys.argv[1:] if argv is None else argv)
+    except SystemExit:
+        return 1
+    try:
+        session = spark or build_session("sharedvocab-live-ranking")
+        stopwords = stopword_list(session.read.parquet(args.stopword_lines), args.stopword_list)
+        query = start_live_ranking(line_stream(session, args.source, args.files_per_batch),
+                                   session.read.parquet(args.listing), stopwords, args.results, args.checkpoint,
+                                   args.left, args.right, args.variant, args.top_n, available_now=args.once)
+        run_available(query)
+    except Exception as exc:
+        print(f"sharedvocab.streaming.live_ranking failed: {exc}", file=sys.stderr)
+        return 1
+    return 0
+
+
+if __name__ == "__main__":
+    import sys
+
+    sys.exit(main())

@@ -163,3 +163,15 @@ def test_ingest_command_runs_once_and_resumes(spark, odd_dir, landed_files, tmp_
     assert got.count() > first
     assert got.count() == got.select("line_id").distinct().count()
     assert ingest.main(["too", "few"], spark=spark) == 1
+
+
+def test_live_ranking_command_once(spark, odd_dir, landed_files, tmp_path):
+    source = str(tmp_path / "source")
+    _land(landed_files, source)
+    results = str(tmp_path / "results")
+    args = [source, os.path.join(odd_dir, "corpus_files.parquet"), os.path.join(odd_dir, "stopword_lines.parquet"),
+            results, str(tmp_path / "ck"), "--variant", "left", "--once"]
+    assert live_ranking.main(args, spark=spark) == 0
+    got = [tuple(r) for r in live_ranking.published_ranking(spark, results).orderBy("rnk").collect()]
+    assert got == [tuple(r) for r in sw.shared_words_left(spark, odd_dir).orderBy("rnk").collect()]
+    assert live_ranking.main(["missing-arguments"], spark=spark) == 1
