@@ -111,3 +111,20 @@ def test_vocabulary_join_falls_back_to_shuffle_over_the_bound(spark):
         for key in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold",
                     "sharedvocab.broadcast.vocabularyRows"):
             spark.conf.unset(key)
+
+
+def test_label_pairs_follow_utf16_order(spark):
+    from sharedvocab.plans.corpora import label_pairs_of, overlap_sizes, vocabulary_sizes, word_sets
+
+    # Labels made up for the test: U+1F600 sorts before U+FF5E in UTF-16 but after it by code point.
+    labels = spark.createDataFrame([("～",), ("\U0001F600",), ("b",), ("B",)], "corpus string")
+    pairs = sorted(tuple(r) for r in label_pairs_of(labels).collect())
+    assert ("\U0001F600", "～") in pairs and ("～", "\U0001F600") not in pairs
+    assert ("B", "b") in pairs and len(pairs) == 6
+    kept = spark.createDataFrame(
+        [("～", "x"), ("～", "y"), ("\U0001F600", "x"), ("b", "y"), ("b", "x"), ("b", "x")],
+        "corpus string, word string")
+    sets = word_sets(kept)
+    assert {tuple(r) for r in vocabulary_sizes(sets).collect()} == {("～", 2), ("\U0001F600", 1), ("b", 2)}
+    assert {tuple(r) for r in overlap_sizes(sets).collect()} == {
+        ("\U0001F600", "～", 1), ("b", "～", 2), ("b", "\U0001F600", 1)}
