@@ -35,6 +35,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
+def narrow(ids: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """Rows of a few numbers, marked for broadcast if they are at most ``most_rows``; else Spark joins by shuffle."""
+    return F.broadcast(ids) if ids.limit(most_rows + 1).count() <= most_rows else ids
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner",
                 salts: int = HEX_PARTS) -> DataFrame:
     """Join many rows with a lookup table that has one row per key, however frequent a key is.

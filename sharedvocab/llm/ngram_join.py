@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharedvocab.llm.byte_arrays import StretchHash, mixed, text_chunks
-from sharedvocab.llm.common import durable, read, salted_join
+from sharedvocab.llm.common import durable, narrow, read, salted_join
 from sharedvocab.llm.components import connected
 
 SHINGLE = 5
@@ -186,7 +186,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     firsts = shared.where("id > first").groupBy("id", "first").agg(F.count("*").alias("times"))
     pairs = firsts.groupBy("id").agg(F.max(F.struct("times", -F.col("first"))).alias("best")).select(
         F.col("id").alias("b"), (-F.col("best.col2")).alias("a"))
-    sets = durable(_sets(docs.join(shared.select("id").distinct(), "id", "left_semi").select("id", "text")).dropDuplicates(["id"]))
+    sets = durable(_sets(docs.join(narrow(shared.select("id").distinct()), "id", "left_semi").select("id", "text")).dropDuplicates(["id"]))
     links = durable(_linked(pairs, sets))
 
     # What is still apart within a bucket is compared through the tree.

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharedvocab.llm.byte_arrays import StretchHash, mixed, text_chunks
-from sharedvocab.llm.common import durable, read
+from sharedvocab.llm.common import durable, narrow, read
 
 GRAM = 64
 SHALLOW = 16
@@ -177,7 +177,8 @@ def repeated_stretches(docs: DataFrame, length: int = 400) -> DataFrame:
                         [own.field("gram").take(pa.array(some)), own.field("around").take(pa.array(some)),
                          pa.array([r.tobytes() for r in rows], pa.binary())], names=["gram", "around", "bytes"])
 
-    contexts = docs.join(places, "doc_id").select("text", "places").mapInArrow(cut, "gram long, around long, bytes binary")
+    held = docs.join(narrow(places.select("doc_id")), "doc_id", "left_semi")
+    contexts = held.join(places, "doc_id").select("text", "places").mapInArrow(cut, "gram long, around long, bytes binary")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
