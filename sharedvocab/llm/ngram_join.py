@@ -27,6 +27,8 @@ PERCENT = 75
 BUCKETS = 28
 GROUPS = 128
 FANOUT = 16
+#: Pairs of a set and a node that are compared in one step.
+PAIRS = 20_000
 #: Members of one bucket that a task compares with as many others at once.
 BLOCK = 4096
 
@@ -123,40 +125,58 @@ class CountTree:
     def __init__(self, points: np.ndarray, sizes: np.ndarray):
         self.order = np.lexsort((points.argmax(axis=1), sizes))
         self.levels = [(points[self.order], sizes[self.order], sizes[self.order])]
-        while len(self.levels[-1][0]) > FANOUT:
+        while len(self.levels[-1][0]) > 4 * FANOUT:
             top, least, most = self.levels[-1]
             cuts = np.arange(0, len(top), FANOUT)
             self.levels.append((np.maximum.reduceat(top, cuts), np.minimum.reduceat(least, cuts), np.maximum.reduceat(most, cuts)))
 
-    def near(self, point: np.ndarray, size: int) -> np.ndarray:
-        """Rows whose set may overlap one of this size and these counts enough to be linked."""
-        nodes = np.arange(len(self.levels[-1][0]))
-        for depth in range(len(self.levels) - 1, -1, -1):
-            top, least, most = (x[nodes] for x in self.levels[depth])
-            bound = np.minimum(top, point).sum(axis=1)
-            # A set smaller than the overlap cannot hold it; the union is at least the larger set.
-            fits = (bound * (100 + PERCENT) >= PERCENT * (size + least)) & (most * 100 >= PERCENT * size) & (least * PERCENT <= 100 * size)
-            nodes = nodes[fits]
-            if depth:
-                nodes = (nodes[:, None] * FANOUT + np.arange(FANOUT)).ravel()
-                nodes = nodes[nodes < len(self.levels[depth - 1][0])]
-        return self.order[nodes]
+    def near(self, points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(asking, found): rows whose set may overlap an asking one enough to be linked, by sizes and counts."""
+        asking, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        top = len(self.levels) - 1
+        todo = [(top, *(x.ravel() for x in np.indices((len(points), len(self.levels[top][0])))))]
+        while todo:
+            depth, ask, node = todo.pop()
+            if len(ask) > PAIRS:
+                todo += [(depth, ask[i: i + PAIRS], node[i: i + PAIRS]) for i in range(0, len(ask), PAIRS)]
+                continue
+            largest, least, most = self.levels[depth]
+            size = sizes[ask]
+            fits = (most[node] * 100 >= PERCENT * size) & (least[node] * PERCENT <= 100 * size)
+            ask, node, size = ask[fits], node[fits], size[fits]
+            bound = np.minimum(largest[node], points[ask]).sum(axis=1)
+            fits = bound * (100 + PERCENT) >= PERCENT * (size + least[node])
+            ask, node = ask[fits], node[fits]
+            if not depth:
+                asking.append(ask)
+                found.append(self.order[node])
+            elif len(ask):
+                ask, node = np.repeat(ask, FANOUT), (node[:, None] * FANOUT + np.arange(FANOUT)).ravel()
+                real = node < len(self.levels[depth - 1][0])
+                todo.append((depth - 1, ask[real], node[real]))
+        return np.concatenate(asking), np.concatenate(found)
 
 
 def _near_pairs(members: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of one bucket's members, of different components, that pass the bound; ``side`` 2 meets side 1 only."""
+    """Pairs of one bucket's members, of different components, that pass the bound; ``side`` 2 meets side 1 only.
+
+    A pair that shares several buckets comes from the first of them.
+    """
     points = np.frombuffer(b"".join(members["counts"]), dtype=np.int32).reshape(len(members), GROUPS)
-    size, part, ids = (members[c].to_numpy() for c in ("n", "component", "id"))
-    side = members["side"].to_numpy()
+    size, part, ids, side = (members[c].to_numpy() for c in ("n", "component", "id", "side"))
+    keys = np.stack(members["keys"].to_numpy())
     held = np.flatnonzero(side < 2)
     asks = np.flatnonzero(side == 2) if (side == 2).any() else held
-    tree, found = CountTree(points[held], size[held]), []
-    for i in asks.tolist():
-        near = held[tree.near(points[i], size[i])]
-        near = near[part[near] != part[i]]
-        found.append(np.stack([np.full(len(near), ids[i]), ids[near]], axis=1))
-    pairs = np.concatenate([*found, np.zeros((0, 2), np.int64)])
-    return pd.DataFrame({"a": pairs.min(axis=1, initial=1 << 62), "b": pairs.max(axis=1, initial=-1 << 62)}).drop_duplicates()
+    one, two = CountTree(points[held], size[held]).near(points[asks], size[asks])
+    one, two = asks[one], held[two]
+    pairs = part[one] != part[two]
+    if asks is held:
+        pairs &= one < two
+    one, two = one[pairs], two[pairs]
+    common = keys[one] == keys[two]
+    here = keys[one, common.argmax(axis=1)] == members["key"].iloc[0]
+    one, two = ids[one[here]], ids[two[here]]
+    return pd.DataFrame({"a": np.minimum(one, two), "b": np.maximum(one, two)})
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -194,11 +214,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shared = shared.join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     split = shared.groupBy("key").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 < c2").select("key")
     open_ = salted_join(shared.select("key", "id", "size", "component"), split, ["key"]).join(
-        sets.select("id", F.size("grams").alias("n"), "counts"), "id")
+        sets.select("id", F.size("grams").alias("n"), "counts"), "id").join(members.select("id", "keys"), "id")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     open_ = open_.withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    open_ = open_.select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "n", "counts",
+    open_ = open_.select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "n", "counts", "keys",
                          "component", F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"))
     more = open_.groupBy("key", "low", "high").applyInPandas(_near_pairs, "a long, b long").distinct()
     links = links.union(_linked(more, sets))

@@ -62,7 +62,8 @@ def test_tree_keeps_every_pair_within_the_bound():
     for i in range(0, 700, 50):
         bound = np.minimum(points, points[i]).sum(axis=1)
         fits = (bound * 175 >= 75 * (sizes + sizes[i])) & (sizes * 100 >= 75 * sizes[i]) & (sizes * 75 <= 100 * sizes[i])
-        assert sorted(tree.near(points[i], sizes[i])) == np.flatnonzero(fits).tolist()
+        asking, found = tree.near(points[i: i + 1], sizes[i: i + 1])
+        assert not asking.any() and sorted(found) == np.flatnonzero(fits).tolist()
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
