@@ -48,11 +48,11 @@ def split_tokens(line: str | Column) -> Column:
     """Array of split tokens of a line, following a one-argument regex split.
 
     Splitting with limit -1 keeps every empty piece, so the trailing run is
-    removed first (with ``\\z``, the true end of input) and the two special
+    removed first (with ``\\z``, the true end of input, tried only where a run starts) and the two special
     cases are handled explicitly.
     """
     c = _col(line)
-    trimmed = F.regexp_replace(c, SPLIT_SEPARATORS + r"\z", "")
+    trimmed = F.regexp_replace(c, r"(?<![\s\xA0])" + SPLIT_SEPARATORS + r"\z", "")
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))

@@ -10,8 +10,8 @@ work if it does. With ``--variant total`` (default) the job writes
 plus right occurrences; with ``--variant left`` it writes ``word<TAB>count``
 lines of left words also found on the right, scored by left occurrences.
 ``--top-n`` (default 20) limits the rows; zero or below writes every shared
-word. Up to 100,000 rows go to one part file; more are written over several
-part files whose name order is rank order. The exit status is 0 on
+word. The ranking is one part file, or with ``--several-files`` or without a limit
+several, whose name order is rank order. The exit status is 0 on
 success and 1 on failure.
 """
 
@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharedvocab.operators.partitioning import spread
-from sharedvocab.operators.ranking import MAX_ORDERED_LIMIT
 from sharedvocab.plans.shared_words import VARIANT_TOKENIZER, kept_side_tokens, shared_words
 from sharedvocab.session import build_session, path_exists
 from sharedvocab.sinks.text_sink import COUNT_WORD, WORD_COUNT, write_ranked_text
@@ -44,7 +43,7 @@ def compare_folders(spark: SparkSession, left: str, right: str, stopwords: str,
 
 
 def run(spark: SparkSession, left: str, right: str, stopwords: str, output: str,
-        variant: str = "total", n: int = 20) -> None:
+        variant: str = "total", n: int = 20, several_files: bool = False) -> None:
     """Compare two folders and write the ranked result to a new folder."""
     if variant not in VARIANT_TOKENIZER:
         raise ValueError(f"unknown variant {variant!r}; use 'total' or 'left'")
@@ -52,9 +51,7 @@ def run(spark: SparkSession, left: str, right: str, stopwords: str, output: str,
         raise FileExistsError(f"output folder already exists: {output}")
     ranked = compare_folders(spark, left, right, stopwords, variant, n)
     fields = COUNT_WORD if variant == "total" else WORD_COUNT
-    # A bounded result is one file; an unbounded or very large one is written as
-    # rank-ordered part files so no single task writes it all.
-    write_ranked_text(ranked, output, fields, single_file=0 < n <= MAX_ORDERED_LIMIT)
+    write_ranked_text(ranked, output, fields, single_file=n > 0 and not several_files)
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
@@ -65,6 +62,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("output")
     parser.add_argument("--variant", default="total", choices=sorted(VARIANT_TOKENIZER))
     parser.add_argument("--top-n", type=int, default=20)
+    parser.add_argument("--several-files", action="store_true", help="write a long ranking in parallel")
     return parser.parse_args(argv)
 
 
@@ -72,11 +70,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     """Run the job; returns the exit status (0 success, 1 failure)."""
     try:
         args = parse_args(sys.argv[1:] if argv is None else argv)
-    except SystemExit:
-        return 1
+    except SystemExit as stop:
+        return 1 if stop.code else 0
     try:
         session = spark or build_session("sharedvocab-job")
-        run(session, args.left, args.right, args.stopwords, args.output, args.variant, args.top_n)
+        run(session, args.left, args.right, args.stopwords, args.output, args.variant, args.top_n, args.several_files)
     except Exception as exc:
         print(f"sharedvocab.job failed: {exc}", file=sys.stderr)
         return 1

@@ -21,6 +21,8 @@ from sharedvocab.functions.text import rank_order
 from sharedvocab.operators.broadcast import broadcast_if_bounded
 from sharedvocab.session import checkpoint_root
 
+# Spark limits groups before the shuffle up to this many rows (``spark.sql.window.group.limit.threshold``).
+MAX_GROUP_LIMIT = 1000
 # Above this many rows a bounded top-n is ranked like a full ranking.
 MAX_ORDERED_LIMIT = 100_000
 
@@ -37,7 +39,8 @@ def number_rows(
     # Range partitioning samples its input in a separate pass; caching the
     # input for the duration of the numbering keeps that pass from
     # recomputing it.
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = df.storageLevel != StorageLevel.NONE
+    source = df if cached else df.persist(StorageLevel.MEMORY_AND_DISK)
     tagged = (
         source.orderBy(*[F.col(c).asc() for c in group_cols], *order)
         .withColumn("_part", F.spark_partition_id())
@@ -48,7 +51,8 @@ def number_rows(
     # cache lets the write reuse the first pass instead of sorting again.
     numbered = tagged.checkpoint(eager=True)
     tagged.unpersist()
-    source.unpersist()
+    if not cached:
+        source.unpersist()
     extents = numbered.groupBy("_part", *group_cols).agg(
         F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_rows")
     )
@@ -92,7 +96,7 @@ def top_n_per_group(
 ) -> DataFrame:
     """The first ``n`` rows of each group with a per-group ``rnk``; ``n <= 0`` keeps all."""
     order = rank_order(count_col, word_col)
-    if n is not None and 0 < n <= MAX_ORDERED_LIMIT:
+    if n is not None and 0 < n <= MAX_GROUP_LIMIT:
         w = Window.partitionBy(*group_cols).orderBy(*order)
         ranked = counts.withColumn("rnk", F.row_number().over(w).cast("long")).where(F.col("rnk") <= n)
     else:

@@ -166,7 +166,7 @@ def approximate_shared_top(side_tokens: DataFrame, n: int = 20, local_share: flo
     total = merged.where(F.col("word").isNull()).select(F.sum("l")).first()[0] or 0
     estimates = scored(merged.where(F.col("word").isNotNull()), "l", "r")
     sure = estimates.where((F.col("l") > 0) & (F.col("r") > 0))
-    bound_row = sure.select("score").orderBy(F.col("score").desc()).limit(n) \
+    bound_row = sure.select("score").orderBy(F.col("score").desc()).limit(max(n, 0)) \
         .agg(F.count(F.lit(1)).alias("k"), F.min("score").alias("b")).first()
     threshold = None
     if n > 0 and bound_row.k == n:

@@ -24,6 +24,7 @@ from sharedvocab.operators.broadcast import broadcast_if_bounded
 from sharedvocab.operators.ranking import number_rows
 from sharedvocab.plans import duckdb_sql as q
 from sharedvocab.plans.corpora import corpus_labels
+from sharedvocab.session import scratch_path
 from sharedvocab.sources.stopwords import all_stopword_lists
 from sharedvocab.sources.tables import read_table, unique_lines
 
@@ -127,11 +128,14 @@ def run_requests(requests: DataFrame, lines: DataFrame, files: DataFrame, stopwo
 
 
 def requested_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(request_id, rnk, word, cnt): the ranked shared words of every valid request."""
-    return run_requests(read_table(spark, data_dir, "compare_requests"),
-                        read_table(spark, data_dir, "corpus_lines"),
-                        read_table(spark, data_dir, "corpus_files"),
-                        read_table(spark, data_dir, "stopword_lines"))
+    """(request_id, rnk, word, cnt): the ranked shared words of every valid request, from the table they are written to.
+
+    The table in the shared folder has a partition for each ``request_id``.
+    """
+    results = run_requests(*(read_table(spark, data_dir, t) for t in ("compare_requests", "corpus_lines", "corpus_files", "stopword_lines")))
+    path = scratch_path(spark, "requests")
+    results.write.partitionBy("request_id").parquet(path)
+    return spark.read.schema(results.schema).parquet(path).select(results.columns)
 
 
 # ---------------------------------------------------------------------------

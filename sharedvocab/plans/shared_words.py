@@ -23,6 +23,8 @@ from sharedvocab.operators.joins import anti_join_stopwords, semi_join_left
 from sharedvocab.operators.ranking import top_n, top_n_per_group
 from sharedvocab.operators.tokenize import tokenize
 from sharedvocab.plans import duckdb_sql as q
+from sharedvocab.session import scratch_path
+from sharedvocab.sinks.text_sink import COUNT_WORD, WORD_COUNT, read_ranked_text, write_ranked_text
 from sharedvocab.sources.documents import document_side_lines
 from sharedvocab.sources.stopwords import fixed_stopwords, stopword_list
 from sharedvocab.sources.tables import read_table, side_lines
@@ -100,14 +102,21 @@ def shared_words_left(spark: SparkSession, data_dir: str, left: str = "alpha", r
     return compare_corpora(lines, files, stopwords, left, right, "left", n)
 
 
+def _through_text(ranked: DataFrame, fields: tuple[str, str]) -> DataFrame:
+    """The ranking as its text files in the shared folder state it, in rank order."""
+    path = scratch_path(ranked.sparkSession, "ranking")
+    write_ranked_text(ranked, path, fields, single_file=False)
+    return read_ranked_text(ranked.sparkSession, path, fields)
+
+
 def shared_words_total_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every shared word with its total count, fully ranked."""
-    return shared_words_total(spark, data_dir, n=0)
+    """Every shared word with its total count, fully ranked; written as ``count<TAB>word`` text and read from it."""
+    return _through_text(shared_words_total(spark, data_dir, n=0), COUNT_WORD)
 
 
 def shared_words_left_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every left word also found on the right with its left count, fully ranked."""
-    return shared_words_left(spark, data_dir, n=0)
+    """Every left word also found on the right with its left count, fully ranked; as ``word<TAB>count`` text."""
+    return _through_text(shared_words_left(spark, data_dir, n=0), WORD_COUNT)
 
 
 def shared_words_named_files(spark: SparkSession, data_dir: str, left: str = "dump.txt",
@@ -151,7 +160,7 @@ def shard_top_n_merged(spark: SparkSession, data_dir: str, left: str = "alpha",
     so the result can differ from the exact ranking.
     """
     lines, files, stopwords = _corpus_inputs(spark, data_dir, stop)
-    sides = side_lines(lines, files, left, right)
+    sides = side_lines(lines, files, left, right, with_file=True)
     kept = anti_join_stopwords(tokenize(sides, "split", keep=["side", "file_id"]), stopwords)
     left_counts = kept.where("side = 1").groupBy("file_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
     per_file = semi_join_left(left_counts, kept.where("side = 2"))

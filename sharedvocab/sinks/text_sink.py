@@ -8,9 +8,10 @@ concatenated in name order, are in rank order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharedvocab.operators.ranking import sort_by_count
 from sharedvocab.session import path_exists
 
 COUNT_WORD = ("cnt", "word")
@@ -39,6 +40,16 @@ def write_ranked_text(ranked: DataFrame, path: str, fields: tuple[str, ...] = CO
     out.select("value").write.mode("errorifexists").text(path)
 
 
+def read_ranked_text(spark: SparkSession, path: str, fields: tuple[str, ...] = COUNT_WORD) -> DataFrame:
+    """(rnk, word, cnt) from a folder that ``write_ranked_text`` wrote; the words decide ties as they did there."""
+    value = F.col("value")
+    if fields == COUNT_WORD:
+        count, word = F.substring_index(value, "\t", 1), F.expr("substring(value, instr(value, '\t') + 1)")
+    else:
+        count, word = F.substring_index(value, "\t", -1), F.expr("substring(value, 1, char_length(value) - char_length(substring_index(value, '\t', -1)) - 1)")
+    return sort_by_count(spark.read.text(path).select(word.alias("word"), count.cast("long").alias("cnt")))
+
+
 def write_count_word(ranked: DataFrame, path: str, single_file: bool = True) -> None:
     """``count<TAB>word`` lines, as the total-score variant writes them."""
     write_ranked_text(ranked, path, COUNT_WORD, single_file)

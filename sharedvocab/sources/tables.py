@@ -64,19 +64,16 @@ def side_lines(
     right: str,
     label_col: str = "corpus",
     keep_null: bool = False,
+    with_file: bool = False,
 ) -> DataFrame:
-    """(side, line_id, file_id, line) for the lines of two corpora, once per line.
+    """(side, line_id, line) for the lines of two corpora, once per line; with ``file_id`` if asked.
 
     Side 1 is the files labelled ``left``, side 2 those labelled ``right``;
     labels compare exactly. One leading U+FEFF is dropped from each line and
     null lines are dropped unless ``keep_null``.
     """
     sides = broadcast_if_bounded(file_sides(files, label_col, left, right))
-    tagged = lines.join(sides, "file_id").select("side", "line_id", "file_id", "line")
-    if not keep_null:
-        tagged = tagged.where(F.col("line").isNotNull())
-    return unique_lines(tagged, ["side", "line_id", "file_id", "line"]).select(
-        "side", "line_id", "file_id", strip_bom("line").alias("line"))
+    return _once(lines.join(sides, "file_id"), "side", keep_null, with_file)
 
 
 def corpus_lines(
@@ -85,7 +82,7 @@ def corpus_lines(
     corpora: list[str] | None = None,
     keep_null: bool = False,
 ) -> DataFrame:
-    """(corpus, line_id, file_id, line) for lines of files with a non-null corpus label.
+    """(corpus, line_id, line) for lines of files with a non-null corpus label.
 
     ``corpora`` restricts the labels (compared exactly). Lines of unlisted files
     are dropped; each line is kept once and loses one leading U+FEFF.
@@ -94,11 +91,22 @@ def corpus_lines(
     if corpora is not None:
         listed = listed.where(F.col("corpus").isin(list(corpora)))
     labels = broadcast_if_bounded(listed.select("file_id", "corpus"))
-    tagged = lines.join(labels, "file_id").select("corpus", "line_id", "file_id", "line")
+    return _once(lines.join(labels, "file_id"), "corpus", keep_null, with_file=False)
+
+
+def _once(tagged: DataFrame, label: str, keep_null: bool, with_file: bool) -> DataFrame:
+    """Each line once per label, without its leading byte-order mark.
+
+    Rows are compared without ``file_id``, or dealt out by line first: otherwise the
+    comparison would reuse the partitioning of a join on ``file_id``, and all lines of
+    a large file would stay in one task.
+    """
+    columns = [label, "line_id", *(["file_id"] if with_file else []), "line"]
     if not keep_null:
         tagged = tagged.where(F.col("line").isNotNull())
-    return unique_lines(tagged, ["corpus", "line_id", "file_id", "line"]).select(
-        "corpus", "line_id", "file_id", strip_bom("line").alias("line"))
+    tagged = tagged.select(*columns)
+    once = unique_lines(tagged.repartition("line_id") if with_file else tagged, columns)
+    return once.withColumn("line", strip_bom("line"))
 
 
 def all_lines(lines: DataFrame, keep_null: bool = False) -> DataFrame:

@@ -37,13 +37,21 @@ def streaming_side_counts(lines: DataFrame, files: DataFrame, stopwords: DataFra
     return kept.groupBy("word").agg(F.count_if(side == 1).alias("c_left"), F.count_if(side == 2).alias("c_right"))
 
 
+RESULT_SCHEMA = "rnk BIGINT, word STRING, cnt BIGINT, epoch BIGINT"
+
+
+def _results(spark: SparkSession, results: str) -> DataFrame:
+    """The results table; it has no files while the corpora share no word."""
+    return spark.read.schema(RESULT_SCHEMA).parquet(results)
+
+
 def publisher(results: str, variant: str, n: int):
     """foreachBatch function publishing the current top ``n`` as epoch ``epoch_id``."""
     def publish(changed: DataFrame, epoch_id: int) -> None:
         spark = changed.sparkSession
         fresh = changed.where("c_left > 0 AND c_right > 0").select("word", score(variant).alias("cnt"))
         if path_exists(spark, results):
-            previous = latest_epoch(spark.read.parquet(results), before=epoch_id).select("word", "cnt")
+            previous = latest_epoch(_results(spark, results), before=epoch_id).select("word", "cnt")
             fresh = fresh.unionByName(previous).groupBy("word").agg(F.max("cnt").alias("cnt"))
         write_epoch(top_n(fresh, n), results, epoch_id)
 
@@ -62,7 +70,7 @@ def start_live_ranking(lines: DataFrame, files: DataFrame, stopwords: DataFrame,
 
 def published_ranking(spark: SparkSession, results: str) -> DataFrame:
     """(rnk, word, cnt): the latest published ranking."""
-    return latest_epoch(spark.read.parquet(results)).select("rnk", "word", "cnt")
+    return latest_epoch(_results(spark, results)).select("rnk", "word", "cnt")
 
 
 def _run(spark: SparkSession, data_dir: str, variant: str) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from sharedvocab.functions.text import strip_bom, whitespace_tokens
 from sharedvocab.operators.broadcast import broadcast_if_bounded
-from sharedvocab.session import scratch_path
+from sharedvocab.session import path_exists, scratch_path
 from sharedvocab.sources.tables import read_table
-from sharedvocab.streaming.common import table_source, line_stream, run_available, write_epoch
+from sharedvocab.streaming.common import latest_epoch, table_source, line_stream, run_available, write_epoch
 
 
 def streaming_corpus_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -28,8 +28,17 @@ def streaming_corpus_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
     return tokens.groupBy("corpus", "word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def _versions(spark: SparkSession, table: str) -> DataFrame:
+    """All stored versions of the count table; each has one row per (corpus, word)."""
+    return spark.read.schema("corpus STRING, word STRING, cnt BIGINT, epoch BIGINT").parquet(table)
+
+
 def start_upserts(lines: DataFrame, files: DataFrame, table: str, checkpoint: str, available_now: bool = True):
     def merge(changed: DataFrame, epoch_id: int) -> None:
+        spark = changed.sparkSession
+        if path_exists(spark, table):
+            kept = latest_epoch(_versions(spark, table), before=epoch_id).select("corpus", "word", "cnt")
+            changed = kept.unionByName(changed).groupBy("corpus", "word").agg(F.max("cnt").alias("cnt"))
         write_epoch(changed, table, epoch_id)
 
     writer = (streaming_corpus_counts(lines, files).writeStream.outputMode("update")
@@ -39,8 +48,8 @@ def start_upserts(lines: DataFrame, files: DataFrame, table: str, checkpoint: st
 
 
 def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
-    """(corpus, word, cnt): the current count of every key of the table."""
-    return spark.read.parquet(table).groupBy("corpus", "word").agg(F.max("cnt").alias("cnt"))
+    """(corpus, word, cnt): the newest version of the table, one row per key."""
+    return latest_epoch(_versions(spark, table)).select("corpus", "word", "cnt")
 
 
 def compact(spark: SparkSession, table: str, target: str) -> None:

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import lines_df
+from corpus_frames import lines_df
 from sharedvocab.operators.sketches import approximate_shared_top, frequent_words
 from sharedvocab.operators.tokenize import tokenize
 from sharedvocab.plans import corpora as co

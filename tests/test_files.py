@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from conftest import lines_df, stop_df
+from corpus_frames import lines_df, stop_df
 from sharedvocab import job
 from sharedvocab.plans.shared_words import kept_side_tokens, shared_words
 from sharedvocab.sinks.text_sink import write_count_word, write_word_count
@@ -108,8 +108,8 @@ def _write_inputs(tmp_path):
     right = tmp_path / "right" / "b2"
     left.mkdir(parents=True)
     right.mkdir(parents=True)
-    (left / "task1-input1.txt").write_text(LEFT)
-    with gzip.open(right / "task1-input2.txt.gz", "wb") as fh:
+    (left / "first list.txt").write_text(LEFT)
+    with gzip.open(right / "second list.txt.gz", "wb") as fh:
         fh.write(RIGHT.encode())
     (tmp_path / "stopwords.txt").write_text(STOP)
     return str(tmp_path / "left"), str(tmp_path / "right"), str(tmp_path / "stopwords.txt")
@@ -140,10 +140,10 @@ def test_routing_one_folder_by_file_name_drops_other_files(spark, tmp_path):
 
     folder = tmp_path / "inputs"
     folder.mkdir()
-    (folder / "task1-input1.txt").write_text(LEFT)
-    (folder / "task1-input2.txt").write_text(RIGHT)
+    (folder / "first list.txt").write_text(LEFT)
+    (folder / "second list.txt").write_text(RIGHT)
     (folder / "stopwords.txt").write_text(STOP)
-    sides = route_by_label(scan_file_name(spark, str(folder)), "task1-input1.txt", "task1-input2.txt")
+    sides = route_by_label(scan_file_name(spark, str(folder)), "first list.txt", "second list.txt")
     assert sorted(r.side for r in sides.collect()) == [1, 1, 1, 2, 2, 2]
     kept = kept_side_tokens(sides, read_stopword_file(spark, str(folder / "stopwords.txt")), "whitespace")
     got = [(r.word, r.cnt) for r in shared_words(kept, "total", 20).orderBy("rnk").collect()]

@@ -5,7 +5,7 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import lines_df
+from corpus_frames import lines_df
 from sharedvocab.plans.shared_words import kept_side_tokens, shared_words
 from sharedvocab.sources.stopwords import stopwords_from_lines
 

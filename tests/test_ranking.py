@@ -99,3 +99,19 @@ def test_per_group_limits_and_sketches_plan_as_intended(spark, data_root):
     # Distinct words are estimated per corpus without shuffling the vocabulary.
     assert "hashpartitioning(corpus" in plan
     assert "hashpartitioning(word" not in plan and "hashpartitioning(corpus, word" not in plan
+
+
+def test_lines_of_a_large_file_leave_its_task(spark):
+    """With the listing too large to broadcast, de-duplication deals lines out by line, not by file."""
+    from sharedvocab.sources.tables import side_lines
+
+    lines = spark.createDataFrame([(i, 1, f"w{i}") for i in range(50)], "line_id long, file_id long, line string")
+    files = spark.createDataFrame([(1, "alpha"), (2, "beta")], "file_id long, corpus string")
+    spark.conf.set("sharedvocab.broadcast.maxRows", "1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = side_lines(lines, files, "alpha", "beta")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("sharedvocab.broadcast.maxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange hashpartitioning(side" in plan and "line_id" in plan.split("Exchange hashpartitioning(side")[1][:40]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import lines_df, stop_df
+from corpus_frames import lines_df, stop_df
 from sharedvocab.operators.counts import shared_side_counts
 from sharedvocab.operators.joins import anti_join_stopwords, semi_join_both, semi_join_left
 from sharedvocab.operators.ranking import top_n, top_n_per_group

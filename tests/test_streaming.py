@@ -175,3 +175,37 @@ def test_live_ranking_command_once(spark, odd_dir, landed_files, tmp_path):
     got = [tuple(r) for r in live_ranking.published_ranking(spark, results).orderBy("rnk").collect()]
     assert got == [tuple(r) for r in sw.shared_words_left(spark, odd_dir).orderBy("rnk").collect()]
     assert live_ranking.main(["missing-arguments"], spark=spark) == 1
+
+
+def _batch(spark, folder, name, rows):
+    """One landed file of (line_id, file_id, line) rows, made up for the test."""
+    frame = spark.createDataFrame([(i, f, i, line, None) for i, f, line in rows],
+                                  "line_id long, file_id long, line_no long, line string, landed_at timestamp")
+    frame.coalesce(1).write.parquet(str(folder / name))
+
+
+def test_live_ranking_before_any_word_is_shared(spark, tmp_path):
+    files = spark.createDataFrame([(1, "alpha"), (2, "beta")], "file_id long, corpus string")
+    stop = spark.createDataFrame([], "word string")
+    landed, results, checkpoint = tmp_path / "landed", str(tmp_path / "results"), str(tmp_path / "checkpoint")
+
+    def run():
+        run_available(live_ranking.start_live_ranking(line_stream(spark, str(landed / "*")), files, stop, results, checkpoint))
+        return [tuple(r) for r in live_ranking.published_ranking(spark, results).orderBy("rnk").collect()]
+
+    _batch(spark, landed, "a", [(1, 1, "red green red")])
+    assert run() == []
+    _batch(spark, landed, "b", [(2, 2, "blue")])
+    assert run() == []
+    _batch(spark, landed, "c", [(3, 2, "red blue")])
+    assert run() == [(1, "red", 3)]
+
+
+def test_count_table_keeps_one_row_per_word(spark, tmp_path):
+    files = spark.createDataFrame([(1, "alpha"), (2, "beta")], "file_id long, corpus string")
+    landed, table = tmp_path / "landed", str(tmp_path / "table")
+    for name, rows in (("a", [(1, 1, "red red"), (2, 2, "red")]), ("b", [(3, 1, "red blue"), (1, 1, "red red")])):
+        _batch(spark, landed, name, rows)
+        run_available(word_counts.start_upserts(line_stream(spark, str(landed / "*")), files, table, str(tmp_path / "checkpoint")))
+        found = sorted(tuple(r) for r in word_counts.read_word_counts(spark, table).collect())
+    assert found == [("alpha", "blue", 1), ("alpha", "red", 3), ("beta", "red", 1)]

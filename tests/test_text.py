@@ -1,5 +1,7 @@
 """Tokenizers, stopword entries, byte-order marks and the tie-break order."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +67,11 @@ def test_tie_order_is_utf16_code_units(spark):
 def test_utf16_key_null_is_null(spark):
     assert spark.createDataFrame([(None,)], "word string").select(utf16_key("word").alias("k")).first().k is None
     assert spark.range(1).select(F.lit(1)).count() == 1
+
+
+def test_long_separator_run_is_read_once(spark):
+    line = "a" + " " * 40_000 + "b"
+    start = time.monotonic()
+    row = spark.createDataFrame([(line,)], "line string").select(split_tokens("line").alias("t")).first()
+    assert row.t == ["a", "b"]
+    assert time.monotonic() - start < 10
