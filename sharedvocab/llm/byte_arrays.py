@@ -38,7 +38,7 @@ class StretchHash:
         return (self.prefix[end] - self.prefix[start]) * self.shift[start]
 
 
-def text_chunks(batch: pa.RecordBatch, column: str, size: int = 1 << 22) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_chunks(batch: pa.RecordBatch, column: str, size: int = 1 << 21) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, next row, offsets, bytes) for runs of rows that hold about ``size`` bytes, one row at least.
 
     Offsets are relative to the bytes and have one entry more than there are rows; a null text is empty.

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,23 @@ def narrow(ids: DataFrame, most_rows: int = 500_000) -> DataFrame:
     return F.broadcast(ids) if ids.limit(most_rows + 1).count() <= most_rows else ids
 
 
+def whole_groups(batches: Iterator[pd.DataFrame], key: str, least: int = 10_000) -> Iterator[pd.DataFrame]:
+    """Rows that come sorted by ``key``, in frames of about ``least`` rows that split no group."""
+    held: list[pd.DataFrame] = []
+    for rows in batches:
+        if not len(rows):
+            continue
+        held.append(rows)
+        last = rows[key].iloc[-1]
+        if sum(map(len, held)) >= least and held[0][key].iloc[0] != last:
+            frame = pd.concat(held, ignore_index=True)
+            begun = frame[key] == last
+            yield frame[~begun]
+            held = [frame[begun]]
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner",
                 salts: int = HEX_PARTS) -> DataFrame:
     """Join many rows with a lookup table that has one row per key, however frequent a key is.

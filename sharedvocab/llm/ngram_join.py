@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharedvocab.llm.byte_arrays import StretchHash, mixed, text_chunks
-from sharedvocab.llm.common import durable, narrow, read, salted_join
+from sharedvocab.llm.common import durable, narrow, read, salted_join, whole_groups
 from sharedvocab.llm.components import connected
 
 SHINGLE = 5
@@ -157,14 +157,11 @@ class CountTree:
         return np.concatenate(asking), np.concatenate(found)
 
 
-def _near_pairs(members: pd.DataFrame) -> pd.DataFrame:
+def _near_pairs(key: int, points: np.ndarray, size: np.ndarray, part: np.ndarray, ids: np.ndarray, side: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Pairs of one bucket's members, of different components, that pass the bound; ``side`` 2 meets side 1 only.
 
     A pair that shares several buckets comes from the first of them.
     """
-    points = np.frombuffer(b"".join(members["counts"]), dtype=np.int32).reshape(len(members), GROUPS)
-    size, part, ids, side = (members[c].to_numpy() for c in ("n", "component", "id", "side"))
-    keys = np.stack(members["keys"].to_numpy())
     held = np.flatnonzero(side < 2)
     asks = np.flatnonzero(side == 2) if (side == 2).any() else held
     one, two = CountTree(points[held], size[held]).near(points[asks], size[asks])
@@ -174,9 +171,20 @@ def _near_pairs(members: pd.DataFrame) -> pd.DataFrame:
         pairs &= one < two
     one, two = one[pairs], two[pairs]
     common = keys[one] == keys[two]
-    here = keys[one, common.argmax(axis=1)] == members["key"].iloc[0]
-    one, two = ids[one[here]], ids[two[here]]
-    return pd.DataFrame({"a": np.minimum(one, two), "b": np.maximum(one, two)})
+    here = keys[one, common.argmax(axis=1)] == key
+    return np.sort(np.stack([ids[one[here]], ids[two[here]]]), axis=0)
+
+
+def _pairs_by_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Near pairs of all blocks of a task; rows come sorted by ``block``."""
+    for rows in whole_groups(batches, "block"):
+        block, own = rows["block"].to_numpy(), rows["key"].to_numpy()
+        columns = [np.frombuffer(b"".join(rows["counts"]), dtype=np.int32).reshape(len(rows), GROUPS),
+                   *(rows[c].to_numpy() for c in ("n", "component", "id", "side")), np.stack(rows["keys"].to_numpy())]
+        cuts = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1).tolist(), len(rows)]
+        found = [_near_pairs(own[a], *(c[a:b] for c in columns)) for a, b in zip(cuts[:-1], cuts[1:]) if b - a > 1]
+        pairs = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
+        yield pd.DataFrame({"a": pairs[0], "b": pairs[1]})
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -218,9 +226,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     open_ = open_.withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    open_ = open_.select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "n", "counts", "keys",
+    open_ = open_.select("key", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "id", "n", "counts", "keys",
                          "component", F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"))
-    more = open_.groupBy("key", "low", "high").applyInPandas(_near_pairs, "a long, b long").distinct()
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    more = open_.repartition(n, "block").sortWithinPartitions("block").mapInPandas(_pairs_by_block, "a long, b long").distinct()
     links = links.union(_linked(more, sets))
 
     parts = connected(links).withColumnRenamed("node", "id")

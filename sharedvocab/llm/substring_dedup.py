@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharedvocab.llm.byte_arrays import StretchHash, mixed, text_chunks
-from sharedvocab.llm.common import durable, narrow, read
+from sharedvocab.llm.common import durable, narrow, read, whole_groups
 
 GRAM = 64
 SHALLOW = 16
@@ -181,17 +181,7 @@ def repeated_stretches(docs: DataFrame, length: int = 400) -> DataFrame:
     contexts = held.join(places, "doc_id").select("text", "places").mapInArrow(cut, "gram long, around long, bytes binary")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-        for rows in batches:  # rows come sorted by gram; the last gram of a batch may go on in the next
-            held.append(rows)
-            last = rows["gram"].iloc[-1] if len(rows) else None
-            if sum(map(len, held)) >= 20_000 and held[0]["gram"].iloc[0] != last:
-                whole = pd.concat(held)
-                open_ = whole["gram"] == last
-                yield reach(whole[~open_])
-                held = [whole[open_]]
-        if held and sum(map(len, held)):
-            yield reach(pd.concat(held))
+        yield from map(reach, whole_groups(batches, "gram"))
 
     def reach(rows: pd.DataFrame) -> pd.DataFrame:
         around = np.frombuffer(b"".join(rows["bytes"]), dtype=np.uint8).reshape(len(rows), middle + length)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import pickle
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from sharedvocab.llm.common import read
 
 #: Labelled rows that the models are fitted on, at most: those with the smallest hashed ids.
-TRAIN_ROWS = 8000
+TRAIN_ROWS = 5000
+#: Documents whose words are held at once.
+ROWS = 500
 FOLDS = 3
 MOST_WORDS = 300
 _WORD = re.compile(r"[^\W\d_]+")
@@ -82,7 +85,7 @@ def fit_chain(docs: Sequence[set[str]], labels: np.ndarray) -> list[Model]:
 
 
 def _word_set(text: str | None) -> set[str]:
-    return set(_WORD.findall((text or "").lower()))
+    return set(map(sys.intern, _WORD.findall((text or "").lower())))
 
 
 def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -> list[Model]:
@@ -107,7 +110,7 @@ def score(docs: DataFrame, chain: list[Model], categories: Sequence[str]) -> Dat
     names = [f"p_{c}" for c in categories]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
             own = [_word_set(t.as_py()) for t in batch.column(1)]
             before = np.zeros((len(own), 0))
             for model in chain:
