@@ -36,7 +36,8 @@ _CLASS[33:127] = 3
 _CLASS[[*range(48, 58)]] = 2
 _CLASS[[*range(65, 91), *range(97, 123)]] = 1
 _CLASS[32], _CLASS[10] = 4, 5
-_MOST_CACHED = 3_000_000
+#: Pre-tokens that a worker remembers before it starts anew.
+_MOST_CACHED = 600_000
 
 
 class PieceCache:
