@@ -21,6 +21,8 @@ ALPHABET = string.ascii_letters + string.digits + "+/_=.-"
 STATES = len(ALPHABET) + 1
 #: Documents whose words train the model of ordinary identifiers, at most: those with the smallest hashed ids.
 TRAIN_ROWS = 2000
+#: Weight, in characters, of a character's overall share in its chance after another one.
+PRIOR = 20
 #: A string is reported from this log-likelihood ratio for each character on, and of this length on.
 LEAST_RATIO = 0.7
 LEAST_LENGTH = 20
@@ -57,19 +59,21 @@ def _steps(word: Column) -> Column:
 def log_ratios(samples: DataFrame) -> list[float]:
     """log P(next | previous, random) - log P(next | previous, ordinary) for each pair, from (word, random).
 
-    Counts start at one half. The result has one number for each pair of classes, however many samples there are.
+    Rare characters borrow from how often each character follows any other. The result has one number for each pair of classes, however many samples there are.
     """
     pairs = samples.where(F.char_length("word") > 1).select("random", F.explode(_steps(F.col("word"))).alias("pair"))
     counts = pairs.groupBy("pair").agg(F.sum(F.col("random").cast("long")).alias("yes"), F.sum((~F.col("random")).cast("long")).alias("no"))
-    yes, no = [0.5] * STATES**2, [0.5] * STATES**2
+    yes, no = [0] * STATES**2, [0] * STATES**2
     for r in counts.collect():  # STATES squared rows at most
-        yes[r.pair] += r.yes
-        no[r.pair] += r.no
-    out = []
-    for row in range(0, STATES**2, STATES):
-        all_yes, all_no = sum(yes[row: row + STATES]), sum(no[row: row + STATES])
-        out += [log(y / all_yes) - log(n / all_no) for y, n in zip(yes[row: row + STATES], no[row: row + STATES])]
-    return out
+        yes[r.pair], no[r.pair] = r.yes, r.no
+
+    def chances(seen: list[int]) -> list[float]:
+        rows = [seen[i: i + STATES] for i in range(0, STATES**2, STATES)]
+        after_any = [sum(column) + 0.5 for column in zip(*rows)]
+        share = [n / sum(after_any) for n in after_any]
+        return [(n + PRIOR * p) / (sum(row) + PRIOR) for row in rows for n, p in zip(row, share)]
+
+    return [log(y / n) for y, n in zip(chances(yes), chances(no))]
 
 
 def secret_spans(docs: DataFrame) -> DataFrame:
