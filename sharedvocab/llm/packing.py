@@ -37,7 +37,9 @@ _CLASS[[*range(48, 58)]] = 2
 _CLASS[[*range(65, 91), *range(97, 123)]] = 1
 _CLASS[32], _CLASS[10] = 4, 5
 #: Pre-tokens that a worker remembers before it starts anew.
-_MOST_CACHED = 600_000
+_MOST_CACHED = 300_000
+#: Bytes of text that a worker tokenizes at once: new pre-tokens of a larger stretch take more memory than the texts.
+_CHUNK = 1 << 19
 
 
 class PieceCache:
@@ -140,7 +142,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_
         end = np.array([end_id], dtype=np.uint32)
         for batch in batches:
             doc_ids = batch.column(0).to_pylist()
-            for first, after, offsets, data in text_chunks(batch, "text"):
+            for first, after, offsets, data in text_chunks(batch, "text", _CHUNK):
                 ids, counts = cache.chunk_ids(offsets, data)
                 out: list[tuple] = []
                 at = 0
