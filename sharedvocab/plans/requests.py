@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sharedvocab.functions.text import rank_order, split_tokens, strip_bom, whitespace_tokens
 from sharedvocab.operators.broadcast import broadcast_if_bounded
-from sharedvocab.operators.ranking import number_rows
+from sharedvocab.operators.ranking import MAX_GROUP_LIMIT, number_rows, top_n_per_group
 from sharedvocab.plans import duckdb_sql as q
 from sharedvocab.plans.corpora import corpus_labels
 from sharedvocab.session import scratch_path
@@ -118,11 +118,17 @@ def run_requests(requests: DataFrame, lines: DataFrame, files: DataFrame, stopwo
         "spec_id", "word",
         F.when(F.col("variant") == "total", F.col("c_left") + F.col("c_right"))
         .otherwise(F.col("c_left")).alias("cnt"))
-    ranked = number_rows(scored, rank_order(), ["spec_id"])
-
-    wanted = broadcast_if_bounded(
-        valid.join(specs, [valid[c].eqNullSafe(specs[c]) for c in SPEC_COLS])
-        .select("request_id", "spec_id", F.coalesce(F.col("top_n"), F.lit(20)).alias("_limit")))
+    scored = scored.checkpoint(eager=True)
+    wanted = valid.join(specs, [valid[c].eqNullSafe(specs[c]) for c in SPEC_COLS]).select(
+        "request_id", "spec_id", F.coalesce(F.col("top_n"), F.lit(20)).alias("_limit")).checkpoint(eager=True)
+
+    # Comparisons that only limited requests ask for keep their best rows; the rest are numbered whole.
+    limits = wanted.groupBy("spec_id").agg(F.min("_limit").alias("least"), F.max("_limit").alias("most"))
+    limited = (F.col("least") > 0) & (F.col("most") <= MAX_GROUP_LIMIT)
+    most = limits.where(limited).agg(F.max("most")).first()[0]
+    short, whole = (scored.join(broadcast_if_bounded(limits.where(c).select("spec_id")), "spec_id") for c in (limited, ~limited))
+    ranked = top_n_per_group(short, ["spec_id"], most or 1).unionByName(number_rows(whole, rank_order(), ["spec_id"]))
+    wanted = broadcast_if_bounded(wanted)
     picked = ranked.join(wanted, "spec_id").where((F.col("_limit") <= 0) | (F.col("rnk") <= F.col("_limit")))
     return picked.select("request_id", "rnk", "word", "cnt")
 
