@@ -37,9 +37,9 @@ _CLASS[[*range(48, 58)]] = 2
 _CLASS[[*range(65, 91), *range(97, 123)]] = 1
 _CLASS[32], _CLASS[10] = 4, 5
 #: Pre-tokens that a worker remembers before it starts anew.
-_MOST_CACHED = 300_000
+_MOST_CACHED = 400_000
 #: Bytes of text that a worker tokenizes at once: new pre-tokens of a larger stretch take more memory than the texts.
-_CHUNK = 1 << 19
+_CHUNK = 1 << 20
 
 
 class PieceCache:
