@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 # Rows a lookup side may have and still be broadcast; a session can override it
 # with the setting ``sharedvocab.broadcast.maxRows``.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# Bytes it may hold, likewise (``sharedvocab.broadcast.maxBytes``).
+DEFAULT_BROADCAST_BYTES = 256 << 20
 
 
 def broadcast_limit(df: DataFrame) -> int:
@@ -16,12 +19,22 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_BROADCAST_ROWS
 
 
+def _row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes: its texts and binaries, and 16 for each column."""
+    size = F.lit(16 * len(df.columns)).cast("long")
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            size += F.coalesce(F.octet_length(F.col(f"`{field.name}`")), F.lit(0))
+    return size
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave it to the planner.
+    """Hint a broadcast when ``df`` is at most ``max_rows`` rows and the allowed bytes, else leave it to the planner.
 
     The check reads at most ``max_rows + 1`` rows. A side over the bound is
     joined by shuffle, where adaptive execution splits skewed keys.
     """
     limit = max_rows if max_rows is not None else broadcast_limit(df)
-    rows = df.limit(limit + 1).count()
-    return F.broadcast(df) if rows <= limit else df
+    most_bytes = int(df.sparkSession.conf.get("sharedvocab.broadcast.maxBytes", None) or DEFAULT_BROADCAST_BYTES)
+    found = df.limit(limit + 1).agg(F.count("*").alias("rows"), F.sum(_row_bytes(df)).alias("bytes")).first()
+    return F.broadcast(df) if found.rows <= limit and (found.bytes or 0) <= most_bytes else df

@@ -8,22 +8,12 @@ from pyspark.sql import functions as F
 from sharedvocab.functions.text import utf16_key
 
 
-def ordered_pairs(items: Column, label: str = "corpus", extra=None) -> Column:
-    """Array of structs ``(a, b[, extra])`` for every pair of elements with a before b.
+def later(items: Column, label: Column) -> Column:
+    """The labels of an array that come after ``label`` by UTF-16 code units."""
+    return F.filter(items, lambda other: utf16_key(label) < utf16_key(other))
 
-    ``items`` is an array of labels (or of structs whose ``label`` field is the
-    label). Labels are ordered by UTF-16 code units, and ``extra(x, y)``, when
-    given, adds a field computed from the two elements. The result has
-    k(k-1)/2 elements for k distinct labels.
-    """
-    def lab(x: Column) -> Column:
-        return x[label] if extra is not None else x
 
-    def make(x: Column, y: Column) -> Column:
-        fields = [lab(x).alias("a"), lab(y).alias("b")]
-        if extra is not None:
-            fields.append(extra(x, y).alias("extra"))
-        return F.struct(*fields)
-
-    every = F.flatten(F.transform(items, lambda x: F.transform(items, lambda y: make(x, y))))
-    return F.filter(every, lambda p: utf16_key(p["a"]) < utf16_key(p["b"]))
+def ordered_pairs(items: Column) -> Column:
+    """Array of structs ``(a, b)``, a before b: the k(k-1)/2 pairs of k distinct labels."""
+    return F.flatten(F.transform(items, lambda a: F.transform(
+        later(items, a), lambda b: F.struct(a.alias("a"), b.alias("b")))))

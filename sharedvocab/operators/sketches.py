@@ -1,70 +1,43 @@
 """Approximate counting: distinct words, vocabulary similarity and heavy hitters.
 
-These avoid shuffling the vocabulary. Distinct counts and similarities use
-mergeable sketches built per task; frequent words are pre-filtered inside each
-task, so only locally frequent words leave it.
+These avoid shuffling the vocabulary. Distinct counts, similarities and frequent
+words use mergeable sketches built per task; for the top shared words, tokens are
+pre-filtered inside each task, so only locally frequent words leave it.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A word is kept by a task when it holds at least this share of the task's tokens.
 LOCAL_SHARE = 1e-4
+# Tasks that merge the sketches of all others before the last step.
+MERGING_TASKS = 64
 
 
-def _local_frequent(share: float):
-    def run(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        partial = []
-        total = 0
-
-        def fold(tables):
-            merged = pa.concat_tables(tables).group_by("word").aggregate([("cnt", "sum")])
-            return merged.select(["word", "cnt_sum"]).rename_columns(["word", "cnt"])
-
-        for batch in batches:
-            words = batch.column(0)
-            total += len(words)
-            if len(words) == 0:
-                continue
-            vc = pc.value_counts(words)
-            partial.append(pa.table({"word": vc.field("values"), "cnt": vc.field("counts")}))
-            if len(partial) >= 64:
-                partial = [fold(partial)]
-        if total == 0:
-            return
-        counts = fold(partial)
-        kept = counts.filter(pc.greater_equal(counts["cnt"], pa.scalar(share * total)))
-        out = pa.table({"word": kept["word"].cast(pa.string()), "cnt": kept["cnt"].cast(pa.int64())})
-        out = pa.concat_tables([out, pa.table({"word": pa.array([None], pa.string()),
-                                               "cnt": pa.array([total], pa.int64())})])
-        yield from out.to_batches()
-
-    return run
-
-
-def frequent_words(words: DataFrame, min_share: float = 1e-3, local_share: float = LOCAL_SHARE,
+def frequent_words(words: DataFrame, min_share: float = 1e-3, error: float = 1e-4,
                    word_col: str = "word") -> DataFrame:
     """(word, est_cnt) for every word holding at least ``min_share`` of all rows.
 
-    Each task counts its own words exactly and keeps those with at least
-    ``local_share`` of its rows. A word's estimate is the sum of its kept local
-    counts, so it undercounts by less than ``local_share * N`` in total. Words
-    whose estimate reaches ``(min_share - local_share) * N`` are returned:
-    every word at or above ``min_share`` is among them, and none below
-    ``min_share - local_share`` is. Only locally frequent words are shuffled.
+    Each task keeps a frequent-items sketch of bounded size, and the sketches are
+    merged in two steps. An estimate exceeds the true count by less than
+    ``error * N``. Words whose estimate reaches ``min_share * N`` are returned: every
+    word at or above ``min_share`` is among them, and none below ``min_share - error`` is.
     """
-    local = words.select(F.col(word_col).alias("word")).mapInArrow(
-        _local_frequent(local_share), "word string, cnt long")
-    merged = local.groupBy("word").agg(F.sum("cnt").alias("cnt")).checkpoint(eager=True)
-    total = merged.where(F.col("word").isNull()).select(F.sum("cnt")).scalar()
-    return merged.where(
-        F.col("word").isNotNull() & (F.col("cnt") >= (min_share - local_share) * total)
-    ).select(F.col("word").alias(word_col), F.col("cnt").cast("double").alias("est_cnt"))
+    tracked = ceil(3.5 / error)  # a sketch that tracks m items errs by less than 3.5 / m of all rows
+    most = ceil(1 / (min_share - error))
+    merged = (
+        words.where(F.col(word_col).isNotNull())
+        .select(F.col(word_col).alias("word"), F.pmod(F.spark_partition_id(), F.lit(MERGING_TASKS)).alias("task"))
+        .groupBy("task").agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count("*").alias("rows"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("rows"))
+    )
+    found = merged.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("f"), "rows")
+    return found.where(F.col("f.count") >= min_share * F.col("rows")).select(
+        F.col("f.item").alias(word_col), F.col("f.count").cast("double").alias("est_cnt"))
 
 
 def vocabulary_size(tokens: DataFrame, group_cols: list[str], rsd: float = 0.01) -> DataFrame:

@@ -7,8 +7,8 @@ that table without joining the vocabulary with itself:
 * overlap sizes group words by the set of corpora holding them, then expand
   each distinct set into its corpus pairs;
 * per-pair top words use a threshold algorithm over each corpus's ranked
-  words, recounting only candidates and widening the candidate lists only
-  for pairs whose result is not yet proven exact.
+  words, recounting only candidates, and match whole vocabularies only for
+  pairs whose result is not proven exact that way.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sharedvocab.operators.broadcast import broadcast_if_bounded
 from sharedvocab.operators.counts import word_count
 from sharedvocab.operators.joins import anti_join_stopwords
-from sharedvocab.operators.pairs import ordered_pairs
+from sharedvocab.operators.pairs import later, ordered_pairs
 from sharedvocab.operators.ranking import top_n_per_group
 from sharedvocab.operators.sketches import (
     approximate_shared_top,
@@ -31,6 +31,7 @@ from sharedvocab.operators.sketches import (
 )
 from sharedvocab.operators.tokenize import tokenize
 from sharedvocab.plans import duckdb_sql as q
+from sharedvocab.session import checkpoint_root
 from sharedvocab.sources.stopwords import stopword_list
 from sharedvocab.sources.tables import all_lines, corpus_lines, read_table
 
@@ -50,8 +51,7 @@ def corpus_labels(files: DataFrame) -> DataFrame:
 def label_pairs(files: DataFrame) -> DataFrame:
     """(corpus_a, corpus_b): every unordered pair of distinct labels, a before b.
 
-    The labels are gathered into one array (one entry per corpus) and the
-    pairs generated from it, which needs no join.
+    No join is needed: the list of labels has one entry per corpus.
     """
     return label_pairs_of(corpus_labels(files))
 
@@ -150,7 +150,7 @@ def corpus_overlap_all_pairs(spark: SparkSession, data_dir: str, stop: str = "de
 def pair_top_shared(counts: DataFrame, labels: DataFrame, n: int = 20, first_k: int = 256) -> DataFrame:
     """(corpus_a, corpus_b, rnk, word, cnt): exact top ``n`` shared words of every label pair.
 
-    A threshold algorithm that never expands a word into all the pairs of
+    Most pairs are settled without expanding a word into all the pairs of
     corpora holding it:
 
     1. Each corpus's top ``k`` words are taken with a per-group limit that
@@ -162,68 +162,64 @@ def pair_top_shared(counts: DataFrame, labels: DataFrame, n: int = 20, first_k:
        ``kth(a) + kth(b)``. If the ``n``-th candidate score is above that, the
        candidates' top ``n`` is exact; if either corpus has at most ``k``
        words, every shared word was a candidate.
-    4. Pairs not settled are retried with ``k`` four times larger, which ends
-       once ``k`` passes the smaller vocabulary.
-
-    The work per round is about (number of pairs) x 2k rows plus one pass
-    over the counts, independent of how many corpora hold each word.
+    4. For the pairs left, such as those that share fewer than ``n`` words,
+       the smaller vocabulary is matched with the other's in one join.
     """
-    spark = counts.sparkSession
+    pair = ["corpus_a", "corpus_b"]
     counts = counts.select("corpus", "word", "cnt").checkpoint(eager=True)
     sizes = counts.groupBy("corpus").agg(F.count(F.lit(1)).alias("vocab"))
-    pending = label_pairs_of(labels).join(
+    pairs = label_pairs_of(labels).join(
         sizes.select(F.col("corpus").alias("corpus_a"), F.col("vocab").alias("va")), "corpus_a"
     ).join(sizes.select(F.col("corpus").alias("corpus_b"), F.col("vocab").alias("vb")), "corpus_b")
-    pending = pending.select("corpus_a", "corpus_b", "va", "vb").checkpoint(eager=True)
-    results = []
+    pairs = pairs.select(*pair, "va", "vb").checkpoint(eager=True)
     k = max(first_k, n)
-    while pending.limit(1).count() > 0:
-        pairs = broadcast_if_bounded(pending)
-        # Round-local inputs are cached for the round; what outlives it is checkpointed.
-        top = top_n_per_group(counts, ["corpus"], k).persist(StorageLevel.MEMORY_AND_DISK)
-        # Candidate (pair, word) rows: the top-k words of either corpus of the pair.
-        from_a = top.join(pairs, top["corpus"] == pairs["corpus_a"]).select("corpus_a", "corpus_b", "word")
-        from_b = top.join(pairs, top["corpus"] == pairs["corpus_b"]).select("corpus_a", "corpus_b", "word")
-        listed = from_a.unionByName(from_b).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-        candidates = broadcast_if_bounded(listed)
-        # Exact counts of the candidates on both sides, from the full count table.
-        ca = counts.join(candidates.withColumnRenamed("corpus_a", "corpus"), ["corpus", "word"]).select(
-            F.col("corpus").alias("corpus_a"), "corpus_b", "word", F.col("cnt").alias("c_a"))
-        cb = counts.join(candidates.withColumnRenamed("corpus_b", "corpus"), ["corpus", "word"]).select(
-            "corpus_a", F.col("corpus").alias("corpus_b"), "word", F.col("cnt").alias("c_b"))
-        scored = ca.join(cb, ["corpus_a", "corpus_b", "word"]).select(
-            "corpus_a", "corpus_b", "word", (F.col("c_a") + F.col("c_b")).alias("cnt"))
-        best = top_n_per_group(scored, ["corpus_a", "corpus_b"], n).checkpoint(eager=True)
-        # The k-th count of each corpus bounds every word outside its top k.
-        kth = top.where(F.col("rnk") == k).select("corpus", F.col("cnt").alias("kth"))
-        nth = best.where(F.col("rnk") == n).select("corpus_a", "corpus_b", F.col("cnt").alias("nth"))
-        status = (
-            pending.join(nth, ["corpus_a", "corpus_b"], "left")
-            .join(kth.select(F.col("corpus").alias("corpus_a"), F.col("kth").alias("ka")), "corpus_a", "left")
-            .join(kth.select(F.col("corpus").alias("corpus_b"), F.col("kth").alias("kb")), "corpus_b", "left")
-            .withColumn("settled", (F.col("va") <= k) | (F.col("vb") <= k)
-                        | (F.col("nth").isNotNull() & (F.col("nth") > F.col("ka") + F.col("kb"))))
-            .checkpoint(eager=True)
-        )
-        top.unpersist()
-        listed.unpersist()
-        settled = status.where("settled").select("corpus_a", "corpus_b")
-        results.append(best.join(broadcast_if_bounded(settled), ["corpus_a", "corpus_b"], "left_semi"))
-        pending = status.where(~F.col("settled")).select("corpus_a", "corpus_b", "va", "vb")
-        k *= 4
-    if not results:
-        return spark.createDataFrame([], "corpus_a string, corpus_b string, rnk long, word string, cnt long")
-    out = results[0]
-    for more in results[1:]:
-        out = out.unionByName(more)
-    return out.select("corpus_a", "corpus_b", "rnk", "word", "cnt")
+    wanted = broadcast_if_bounded(pairs)
+    top = top_n_per_group(counts, ["corpus"], k).persist(StorageLevel.MEMORY_AND_DISK)
+    # Candidate (pair, word) rows: the top-k words of either corpus of the pair.
+    from_a = top.join(wanted, top["corpus"] == wanted["corpus_a"]).select(*pair, "word")
+    from_b = top.join(wanted, top["corpus"] == wanted["corpus_b"]).select(*pair, "word")
+    listed = from_a.unionByName(from_b).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    candidates = broadcast_if_bounded(listed)
+    # Exact counts of the candidates on both sides, from the full count table.
+    ca = counts.join(candidates.withColumnRenamed("corpus_a", "corpus"), ["corpus", "word"]).select(
+        F.col("corpus").alias("corpus_a"), "corpus_b", "word", F.col("cnt").alias("c_a"))
+    cb = counts.join(candidates.withColumnRenamed("corpus_b", "corpus"), ["corpus", "word"]).select(
+        "corpus_a", F.col("corpus").alias("corpus_b"), "word", F.col("cnt").alias("c_b"))
+    scored = ca.join(cb, [*pair, "word"]).select(*pair, "word", (F.col("c_a") + F.col("c_b")).alias("cnt"))
+    best = top_n_per_group(scored, pair, n).checkpoint(eager=True)
+    # The k-th count of each corpus bounds every word outside its top k.
+    kth = top.where(F.col("rnk") == k).select("corpus", F.col("cnt").alias("kth"))
+    nth = best.where(F.col("rnk") == n).select(*pair, F.col("cnt").alias("nth"))
+    status = (
+        pairs.join(nth, pair, "left")
+        .join(kth.select(F.col("corpus").alias("corpus_a"), F.col("kth").alias("ka")), "corpus_a", "left")
+        .join(kth.select(F.col("corpus").alias("corpus_b"), F.col("kth").alias("kb")), "corpus_b", "left")
+        .withColumn("settled", (F.col("va") <= k) | (F.col("vb") <= k)
+                    | F.coalesce(F.col("nth") > F.col("ka") + F.col("kb"), F.lit(False)))
+        .checkpoint(eager=True)
+    )
+    top.unpersist()
+    listed.unpersist()
+    settled = best.join(broadcast_if_bounded(status.where("settled").select(*pair)), pair, "left_semi")
+
+    a_first = F.col("va") <= F.col("vb")
+    rest = broadcast_if_bounded(status.where("NOT settled").select(
+        *pair, F.when(a_first, F.col("corpus_a")).otherwise(F.col("corpus_b")).alias("corpus"),
+        F.when(a_first, F.col("corpus_b")).otherwise(F.col("corpus_a")).alias("other")))
+    others = counts.select(F.col("corpus").alias("other"), "word", F.col("cnt").alias("c_other"))
+    matched = counts.join(rest, "corpus").join(others, ["other", "word"]).select(
+        *pair, "word", (F.col("cnt") + F.col("c_other")).alias("cnt"))
+    return settled.unionByName(top_n_per_group(matched, pair, n)).select(*pair, "rnk", "word", "cnt")
 
 
 def label_pairs_of(labels: DataFrame) -> DataFrame:
-    """(corpus_a, corpus_b) for every unordered pair of a (corpus) label table."""
-    gathered = labels.agg(F.collect_list("corpus").alias("labels"))
-    return gathered.select(F.explode(ordered_pairs(F.col("labels"))).alias("p")).select(
-        F.col("p.a").alias("corpus_a"), F.col("p.b").alias("corpus_b"))
+    """(corpus_a, corpus_b) for every unordered pair of a (corpus) label table.
+
+    Each label is dealt out with the list of all, and paired with those after it.
+    """
+    every = labels.agg(F.collect_list("corpus").alias("labels"))
+    firsts = every.select(F.explode("labels").alias("corpus_a"), "labels").repartition("corpus_a")
+    return firsts.select("corpus_a", F.explode(later(F.col("labels"), F.col("corpus_a"))).alias("corpus_b"))
 
 
 def all_pairs_shared_words(spark: SparkSession, data_dir: str, stop: str = "default", n: int = 20) -> DataFrame:
@@ -244,7 +240,9 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str, stop: str = "defa
 def approx_corpus_similarity(spark: SparkSession, data_dir: str, stop: str = "default") -> DataFrame:
     """(corpus_a, corpus_b, est_jaccard): estimated vocabulary Jaccard of every pair (Theta sketches)."""
     lines, files, stopwords = _inputs(spark, data_dir, stop)
-    sketches = broadcast_if_bounded(theta_sketches(kept_corpus_tokens(lines, files, stopwords), ["corpus"]))
+    checkpoint_root(spark)
+    sketches = theta_sketches(kept_corpus_tokens(lines, files, stopwords), ["corpus"]).checkpoint(eager=True)
+    sketches = broadcast_if_bounded(sketches)
     pairs = (
         label_pairs(files)
         .join(sketches.select(F.col("corpus").alias("corpus_a"), F.col("sketch").alias("sa")), "corpus_a", "left")

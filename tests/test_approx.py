@@ -82,7 +82,7 @@ def test_approx_shared_top_bounds(spark, data_dir, variant):
 def test_frequent_words_on_made_rows_is_exact_for_heavy_words(spark):
     rows = ["a"] * 500 + ["b"] * 300 + [f"w{i}" for i in range(200)]
     df = spark.createDataFrame([(w,) for w in rows], "word string").repartition(4)
-    est = {r.word: r.est_cnt for r in frequent_words(df, min_share=0.01, local_share=0.001).collect()}
+    est = {r.word: r.est_cnt for r in frequent_words(df, min_share=0.01, error=0.001).collect()}
     assert est == {"a": 500.0, "b": 300.0}
 
 

@@ -128,3 +128,13 @@ def test_label_pairs_follow_utf16_order(spark):
     assert {tuple(r) for r in vocabulary_sizes(sets).collect()} == {("～", 2), ("\U0001F600", 1), ("b", 2)}
     assert {tuple(r) for r in overlap_sizes(sets).collect()} == {
         ("\U0001F600", "～", 1), ("b", "～", 2), ("b", "\U0001F600", 1)}
+
+
+def test_broadcast_is_bounded_in_bytes(spark):
+    rows = spark.createDataFrame([("x" * 1000,)] * 20, "word string")
+    spark.conf.set("sharedvocab.broadcast.maxBytes", "10000")
+    try:
+        assert broadcast_if_bounded(rows) is rows
+        assert broadcast_if_bounded(rows.limit(5)) is not rows
+    finally:
+        spark.conf.unset("sharedvocab.broadcast.maxBytes")
