@@ -2,12 +2,13 @@
 
 Texts become templates: a number, a name within a sentence or a unit after a number turns into
 a placeholder of its type. Windows of template words are matched by hash join. A match counts
-only if its slots are consistent: wherever the item repeats a value, the document repeats its own.
+only if the slots of one of its occurrences are consistent: wherever the item repeats a value, the
+document repeats its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sharedvocab.llm.common import durable, let, narrow, read
@@ -53,6 +54,30 @@ def _windows(text: Column) -> Column:
     return let(codes, lambda c: F.when(F.size(c) >= WINDOW, hashed(c)).otherwise(F.array().cast("array<long>")))
 
 
+def _by_occurrence(pairs: DataFrame, places: DataFrame) -> DataFrame:
+    """(doc_id, item_id, start, kinds, item_values, values): the item's windows as each of its occurrences in the document has them.
+
+    An occurrence is known by its ``start``, a shift between places in the item and in the document at which many windows
+    agree. Words put in or left out change the shift, so each window of the item is taken where its shift is nearest to
+    the start. An occurrence that holds enough of the item breaks into few parts, so its largest part has a least size.
+    """
+    one = ["doc_id", "item_id"]
+    breaks = (1 - LEAST_HELD) * F.col("places") / (WINDOW - 1)  # each costs all windows across it
+    sizes = pairs.groupBy(*one, "shift").agg(F.countDistinct("item_at").alias("n")).join(F.broadcast(places), "item_id")
+    largest = F.max("n").over(Window.partitionBy(*one))
+    starts = sizes.select(*one, "shift", (F.col("n") >= F.least(largest, LEAST_HELD * F.col("places") / (1 + breaks))).alias("enough")).where("enough")
+    match = F.struct("shift", "kinds", "item_values", "values")
+    given = pairs.select(*one, "item_at", "shift", match.alias("match"))
+    asked = pairs.select(*one, "item_at").distinct().join(starts.drop("enough"), one)
+    own = Window.partitionBy(*one, "item_at")
+    near = given.unionByName(asked, allowMissingColumns=True).select(
+        *one, F.col("shift").alias("start"), "match",
+        F.last("match", ignorenulls=True).over(own.orderBy("shift")).alias("below"),
+        F.last("match", ignorenulls=True).over(own.orderBy(F.desc("shift"))).alias("above")).where("match is null")
+    nearest = F.when(F.col("above").isNull() | (F.col("start") - F.col("below.shift") <= F.col("above.shift") - F.col("start")), F.col("below"))
+    return near.select(*one, "start", nearest.otherwise(F.col("above")).alias("m")).select(*one, "start", "m.kinds", "m.item_values", "m.values")
+
+
 def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, item_id, held, consistent) for each document and benchmark item found in it.
 
@@ -77,15 +102,19 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
             w.alias("window"), F.slice(t["values"], i + 1, WINDOW).alias("values"), F.slice(t["kinds"], i + 1, WINDOW).alias("kinds"))))
 
     texts = docs.join(narrow(held.select("doc_id").distinct()), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    ours = texts.select("doc_id", F.explode(slots(F.col("text"))).alias("d")).select("doc_id", "d.window", "d.values").join(keys, "window", "left_semi")
-    theirs = items.select("item_id", F.explode(slots(F.col("item_text"))).alias("i")).select(
-        "item_id", "i.window", F.col("i.values").alias("item_values"), "i.kinds")
+    ours = texts.select("doc_id", F.posexplode(slots(F.col("text"))).alias("doc_at", "d")).select(
+        "doc_id", "doc_at", "d.window", "d.values").join(keys, "window", "left_semi")
+    theirs = items.select("item_id", F.posexplode(slots(F.col("item_text"))).alias("item_at", "i")).select(
+        "item_id", "item_at", "i.window", F.col("i.values").alias("item_values"), "i.kinds")
     pairs = held.select("doc_id", "item_id").join(ours, "doc_id").join(theirs, ["item_id", "window"])
+    places = wanted.groupBy("item_id").agg(F.count("*").alias("places"))
+    matches = _by_occurrence(durable(pairs.withColumn("shift", F.col("doc_at") - F.col("item_at"))), places)
     slot = F.explode(F.filter(F.arrays_zip("kinds", "item_values", "values"), lambda s: s["kinds"].isin(_NAME, _NUMBER, _UNIT)))
-    pairs = pairs.select("doc_id", "item_id", slot.alias("s")).groupBy(
-        "doc_id", "item_id", "s.kinds", "s.item_values", "s.values").agg(F.count("*").alias("n"))
-    best = pairs.groupBy("doc_id", "item_id", "kinds", "item_values").agg(F.max("n").alias("most"), F.sum("n").alias("all"))
-    consistent = best.groupBy("doc_id", "item_id").agg((F.sum("most") / F.sum("all")).alias("consistent"))
+    one = ["doc_id", "item_id", "start"]
+    values = matches.select(*one, slot.alias("s")).groupBy(*one, "s.kinds", "s.item_values", "s.values").agg(F.count("*").alias("n"))
+    best = values.groupBy(*one, "kinds", "item_values").agg(F.max("n").alias("most"), F.sum("n").alias("all"))
+    consistent = best.groupBy(*one).agg((F.sum("most") / F.sum("all")).alias("consistent")).groupBy(
+        "doc_id", "item_id").agg(F.max("consistent").alias("consistent"))
     return held.join(consistent, ["doc_id", "item_id"], "left").withColumn(
         "consistent", F.coalesce("consistent", F.lit(1.0))).where(F.col("consistent") >= LEAST_CONSISTENT)
 

@@ -72,6 +72,20 @@ def test_exchanged_slots_are_caught_if_consistent(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 7), (1, 7)]
 
 
+def test_each_occurrence_of_an_item_counts_by_itself(spark):
+    plain = "Then Tom has 5 apples and gives 3 of them to his friend Ann while Tom keeps 2 for later in the day"
+    phrased = "Bob has 12 red pens and Ann has 15 red pens and Joe has 18 red pens and all of them write well"
+    items = spark.createDataFrame([(7, plain), (8, phrased)], "item_id long, text string")
+    variant = plain.replace("Tom", "Bob").replace("5", "17").replace("Ann", "Eve").replace("3", "9").replace("2", "8")
+    longer = plain.replace("them to", "them quite gladly to")
+    found = decontamination.contaminated(_docs(spark, [f"{plain}. {variant}.", phrased, f"{variant}. {longer}.", " and so on ".join([plain] * 300)]), items)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 7), (1, 8), (2, 7), (3, 7)]
+    item = "Tom and I see that Tom or we think Tom but they say Tom while you hear Tom"
+    other = "Tom and I see that Bob or we think Eve but they say Joe while you hear Ann"
+    items = spark.createDataFrame([(9, item)], "item_id long, text string")
+    assert [r.doc_id for r in decontamination.contaminated(_docs(spark, [other, item]), items).collect()] == [1]
+
+
 def test_toxic_words_are_learned(spark):
     rng = random.Random(6)
     rows, labels = [], []
