@@ -53,18 +53,23 @@ def text_measures(docs: DataFrame) -> DataFrame:
 def host_verdicts(judged: DataFrame) -> DataFrame:
     """(source, n, failed, rate, rejected) for each host, from rows with ``source`` and ``base_failed``.
 
-    Rates are shrunk towards the mean of all hosts by a beta prior, whose strength is fitted to
-    the spread of the hosts' rates: hosts with few documents are judged by the others' example.
+    Rates are shrunk towards the share of all documents that fail, by a beta prior. Its strength is fitted to the
+    spread of the hosts' rates, weighted by size, beyond what chance alone gives hosts of their sizes. Shrinkage
+    spares hosts with few documents; it rejects none of which at most half fails.
     """
     hosts = judged.where("source is not null").groupBy("source").agg(
         F.count("*").alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failed"))
     raw = F.col("failed") / F.col("n")
-    spread = hosts.agg(F.avg(raw).alias("mean"), F.var_pop(raw).alias("variance"))
-    mean, variance = F.col("mean"), F.col("variance")
-    strength = F.when(variance > 0, F.greatest(mean * (1 - mean) / variance - 1, F.lit(0.0))).otherwise(1.0)
-    rate = (F.col("failed") + mean * strength) / (F.col("n") + strength)
-    return hosts.crossJoin(F.broadcast(spread)).select(  # one row
-        "source", "n", "failed", rate.alias("rate"), (rate > MOST_FAILED).alias("rejected"))
+    sums = hosts.agg(F.count("*").alias("hosts"), F.sum("n").alias("docs"), (F.sum("failed") / F.sum("n")).alias("mean"),
+                     F.sum(F.col("failed") * raw).alias("squares"))
+    mean = F.col("mean")
+    chance = mean * (1 - mean)  # variance of one document; a host's rate has an n-th of it by chance
+    between = F.col("squares") / F.col("docs") - mean * mean - chance * F.col("hosts") / F.col("docs")
+    # The share of the variance that lies between hosts is 1 / (strength + 1).
+    share = F.when(chance > 0, F.least(F.greatest(between / chance, F.lit(0.0)), F.lit(1.0))).otherwise(0.5)
+    rate = (share * F.col("failed") + (1 - share) * mean) / (share * F.col("n") + 1 - share)
+    return hosts.crossJoin(F.broadcast(sums)).select(  # one row
+        "source", "n", "failed", rate.alias("rate"), ((rate > MOST_FAILED) & (raw > MOST_FAILED)).alias("rejected"))
 
 
 def judge(docs: DataFrame) -> DataFrame:

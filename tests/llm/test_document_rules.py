@@ -37,6 +37,16 @@ def test_documents_of_a_failing_host_go(spark):
     assert not any(kept[i] for i in [*range(40), 100, 101, 102]) and all(kept[i] for i in kept if i >= 200)
 
 
+def test_small_hosts_are_judged_by_the_others(spark):
+    good = " ".join(f"w{i}" for i in range(30))
+    rows = [(i, "short" if i % 10 == 0 else good, f"host{i}", 9) for i in range(300)]
+    rows += [(1000 + i, text, "small", 9) for i, text in enumerate(["short", "short", good])]
+    rows += [(2000 + i, "short" if i else good, "bad", 9) for i in range(100)]
+    kept = {r.doc_id: r.kept for r in host_quality.judge(spark.createDataFrame(rows[:303], SCHEMA)).collect()}
+    assert kept[1002] and sum(kept.values()) == 271
+    assert not any(r.kept for r in host_quality.judge(spark.createDataFrame(rows, SCHEMA)).where("source = 'bad'").collect())
+
+
 def test_personal_data_found_and_redacted(spark):
     # Invented addresses and numbers.
     texts = ["Write to ann.b@mail.example.com, now", "é 10.0.0.255 and 10.0.0.256", "card 4111 1111 1111 1111 ok", "+1 (555) 010-9999.", "5" * 30_000]
