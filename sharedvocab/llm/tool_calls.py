@@ -34,9 +34,10 @@ def _canonical(arguments: Column, schema: Schema) -> Column:
 def _levels(calls: DataFrame) -> DataFrame:
     """(conv_id, id, level): 0 for calls that use no other call's result, else one more than the calls they use.
 
-    Calls that wait for each other in a circle have no row. A call uses another by the value "$<id>".
+    Calls that wait for each other in a circle have no row. A call uses another by the value "$<id>"; a quote
+    within a longer text, which JSON escapes, begins no such value.
     """
-    uses = F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'"\$([^"]+)"'), F.lit(1))))
+    uses = F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'(?<!\\)"\$([^"]+)"'), F.lit(1))))
     ids = durable(calls.select("conv_id", "id").distinct())
     edges = calls.select("conv_id", "id", uses.alias("used")).distinct()
     open_ = durable(edges.join(ids.withColumnRenamed("id", "used"), ["conv_id", "used"]))  # unknown ids are plain text

@@ -40,3 +40,11 @@ def test_calls_are_linked_checked_and_ordered(spark):
     assert got["a"].record == '{"arguments":{"n":2,"x":"1"},"id":"a","name":"add","result":"3"}'
     assert got["a"].valid and not got["r"].valid and got["lost"].status == "stray" and got["b"].status == "unanswered"
     assert all(json.loads(r.record) for r in got.values())
+
+
+def test_a_quoted_id_within_a_text_is_no_use_of_a_call(spark):
+    calls = [("a", "say", json.dumps({"x": 'one "$b'})), ("b", "say", json.dumps({"x": "$a"}))]
+    messages = spark.createDataFrame([(1, 1, "assistant", None, calls, None)], "conv_id long, turn long, role string, text string, "
+                                     "tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string")
+    got = {r.id: r.level for r in link_tool_calls(messages, {"say": {"x": ("string", True)}}).collect()}
+    assert got == {"a": 0, "b": 1}
