@@ -1,7 +1,8 @@
 """Find documents that hold benchmark items, also with numbers, names and units exchanged.
 
-Texts become templates: a number, a name within a sentence or a unit after a number turns into
-a placeholder of its type. Windows of template words are matched by hash join. A match counts
+Texts become templates: a number, a name or a unit after a number turns into a placeholder of
+its type. A capitalized word that begins a sentence counts as a name if the item has it within a
+sentence too; documents are matched with it as a name and as a plain word. Windows of template words are matched by hash join. A match counts
 only if the slots of one of its occurrences are consistent: wherever the item repeats a value, the
 document repeats its own.
 """
@@ -19,19 +20,27 @@ LEAST_HELD = 0.75
 #: Share of slot pairs that may be explained by one value for each of the item's values.
 LEAST_CONSISTENT = 0.75
 _NAME, _NUMBER, _UNIT = "\u0001", "\u0002", "\u0003"
+#: Marks a capitalized word of which its place does not tell whether it is a name.
+_OPEN = "\u0004"
 UNITS = ["mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "mile", "miles", "mg", "g", "kg", "ton", "tons", "pound", "pounds",
          "ml", "l", "liter", "liters", "litre", "litres", "second", "seconds", "minute", "minutes", "hour", "hours", "day", "days",
          "week", "weeks", "month", "months", "year", "years", "cent", "cents", "dollar", "dollars", "euro", "euros", "percent"]
 
 
-def _plain(text: Column) -> Column:
-    """Words and their order, with names marked, punctuation gone and letters in lower case."""
-    marked = F.regexp_replace(F.coalesce(text, F.lit("")), r" (?<=[^.!?:;\s] )(?=\p{Lu}\p{Ll})", " " + _NAME)
+def _plain(text: Column, lines: bool) -> Column:
+    """Words and their order, with names marked, punctuation gone and letters in lower case.
+
+    Capitalized words that begin a sentence may be names and are marked as open, and so are those
+    that begin a line, unless ``lines`` says that they go on with the sentence before.
+    """
+    space = r"\s" if lines else r"[^\S\r\n]"
+    marked = F.regexp_replace(F.coalesce(text, F.lit("")), rf"(?<=[^.!?:;\s]){space}++(?=\p{{Lu}}\p{{Ll}})", " " + _NAME)
+    marked = F.regexp_replace(marked, r"(?<!\S)(?=[\p{P}\p{S}]*+\p{Lu}\p{Ll})", _OPEN)
     return F.lower(F.regexp_replace(marked, r"[\p{P}\p{S}]+", ""))
 
 
 def _template(plain: Column) -> Column:
-    """The same words with placeholders for what a question can exchange."""
+    """The same words with placeholders for what a question can exchange; open words stay marked."""
     def numbers(out: Column) -> Column:
         typed = F.regexp_replace(out, r"(?<!\S)[0-9]+(?!\S)", _NUMBER)
         typed = F.regexp_replace(typed, rf"(?<=\x02[ ])(?:{'|'.join(UNITS)})(?!\S)", _UNIT)
@@ -44,14 +53,54 @@ def _split(text: Column) -> Column:
     return F.array_remove(F.split(text, r"\s+"), "")
 
 
-def _windows(text: Column) -> Column:
-    """Hashes of all template windows, by place."""
+def _values(plain: Column) -> Column:
+    """The words without marks."""
+    return _split(F.translate(plain, _NAME + _OPEN, ""))
+
+
+def _hashes(kinds: Column) -> Column:
+    """Hashes of all windows of template words, by place."""
     def hashed(codes: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(codes) - (WINDOW - 1))
         return F.transform(starts, lambda i: F.xxhash64(F.slice(codes, i, WINDOW)))
 
-    codes = F.transform(_split(_template(_plain(text))), lambda w: F.xxhash64(w))
-    return let(codes, lambda c: F.when(F.size(c) >= WINDOW, hashed(c)).otherwise(F.array().cast("array<long>")))
+    return let(F.transform(kinds, lambda w: F.xxhash64(w)),
+               lambda c: F.when(F.size(c) >= WINDOW, hashed(c)).otherwise(F.array().cast("array<long>")))
+
+
+def _item_kinds(text: Column) -> Column:
+    """Template words of an item: an open word is a name if the item has it as a name within a sentence too."""
+    def settled(plain: Column) -> Column:
+        names = F.filter(_split(plain), lambda w: w.startswith(_NAME))
+        return F.transform(_split(_template(plain)), lambda w: F.when(
+            w.startswith(_OPEN) & F.array_contains(names, F.translate(w, _OPEN, _NAME)), _NAME).otherwise(F.translate(w, _OPEN, "")))
+
+    return let(_plain(text, lines=True), settled)
+
+
+def _windows(text: Column) -> Column:
+    """(at, window) for all template windows of a document, with its open words read as plain words and as names.
+
+    Where two open words are near each other, each is also read as a name beside the other as a plain word.
+    """
+    def read(template: Column) -> Column:
+        return _hashes(_split(F.translate(template, _OPEN, "")))
+
+    def every(template: Column) -> Column:
+        names = F.regexp_replace(template, r"\x04\S+", _NAME)
+        second = F.regexp_replace(template, r"\x04(\S+[^\x04]*+)\x04\S+", "$1" + _NAME)
+        first = F.regexp_replace(template, r"\x04\S+([^\x04]*+)\x04", _NAME + "$1")
+        near = template.rlike(rf"\x04\S+(?:\s+[^\s\x04]+){{0,{WINDOW - 2}}}+\s+\x04")
+        none = F.array().cast("array<long>")
+        return F.array(read(template), read(names), F.when(near, read(first)).otherwise(none), F.when(near, read(second)).otherwise(none))
+
+    readings = let(_template(_plain(text, lines=False)), every)
+
+    def placed(hashes: Column) -> Column:
+        return F.transform(hashes, lambda h, i: F.struct(i.alias("at"), h.alias("window")))
+
+    return let(readings, lambda r: F.concat(placed(r[0]), F.flatten(F.transform(F.slice(r, 2, 3), lambda own: F.filter(
+        placed(own), lambda w: w["window"] != F.get(r[0], w["at"]))))))
 
 
 def _by_occurrence(pairs: DataFrame, places: DataFrame) -> DataFrame:
@@ -85,27 +134,31 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     least. Items of under five words are too short to tell and match nothing; null texts are empty.
     """
     items = items.select("item_id", F.col("text").alias("item_text")).dropDuplicates(["item_id"])
-    wanted = durable(items.select("item_id", F.posexplode(_windows(F.col("item_text"))).alias("item_at", "window")))
+    wanted = durable(items.select("item_id", F.posexplode(_hashes(_item_kinds(F.col("item_text")))).alias("item_at", "window")))
     totals = wanted.groupBy("item_id").agg(F.countDistinct("window").alias("windows"))
     keys = wanted.select("window").distinct()
-    found = docs.select("doc_id", F.explode(_windows(F.col("text"))).alias("window")).join(keys, "window", "left_semi")
+    found = docs.select("doc_id", F.explode(_windows(F.col("text"))["window"]).alias("window")).join(keys, "window", "left_semi")
     held = durable(found).join(wanted.select("item_id", "window").distinct(), "window").groupBy("doc_id", "item_id").agg(
         F.countDistinct("window").alias("n"))
     held = durable(held.join(totals, "item_id").where(F.col("n") >= LEAST_HELD * F.col("windows")).select(
         "doc_id", "item_id", (F.col("n") / F.col("windows")).alias("held")))
 
     # Values in the slots of both texts, side by side, for the few pairs that are left.
-    def slots(text: Column) -> Column:
-        plain = _plain(text)
-        whole = F.struct(_windows(text).alias("windows"), _split(plain).alias("values"), _split(_template(plain)).alias("kinds"))
-        return let(whole, lambda t: F.transform(t["windows"], lambda w, i: F.struct(
-            w.alias("window"), F.slice(t["values"], i + 1, WINDOW).alias("values"), F.slice(t["kinds"], i + 1, WINDOW).alias("kinds"))))
+    def words_at(values: Column, at: Column) -> Column:
+        return F.slice(values, at + 1, WINDOW)
+
+    def ours_at(values: Column) -> Column:
+        return F.transform(_windows(F.col("text")), lambda w: F.struct(w["at"].alias("doc_at"), w["window"].alias("window"), words_at(values, w["at"]).alias("values")))
+
+    def theirs_at(t: Column) -> Column:
+        return F.transform(_hashes(t["kinds"]), lambda w, i: F.struct(
+            i.alias("item_at"), w.alias("window"), words_at(t["values"], i).alias("item_values"), words_at(t["kinds"], i).alias("kinds")))
 
     texts = docs.join(narrow(held.select("doc_id").distinct()), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    ours = texts.select("doc_id", F.posexplode(slots(F.col("text"))).alias("doc_at", "d")).select(
-        "doc_id", "doc_at", "d.window", "d.values").join(keys, "window", "left_semi")
-    theirs = items.select("item_id", F.posexplode(slots(F.col("item_text"))).alias("item_at", "i")).select(
-        "item_id", "item_at", "i.window", F.col("i.values").alias("item_values"), "i.kinds")
+    ours = texts.select("doc_id", F.explode(let(_values(_plain(F.col("text"), lines=False)), ours_at)).alias("d")).select(
+        "doc_id", "d.*").join(keys, "window", "left_semi")
+    whole = F.struct(_values(_plain(F.col("item_text"), lines=True)).alias("values"), _item_kinds(F.col("item_text")).alias("kinds"))
+    theirs = items.select("item_id", F.explode(let(whole, theirs_at)).alias("i")).select("item_id", "i.*")
     pairs = held.select("doc_id", "item_id").join(ours, "doc_id").join(theirs, ["item_id", "window"])
     places = wanted.groupBy("item_id").agg(F.count("*").alias("places"))
     matches = _by_occurrence(durable(pairs.withColumn("shift", F.col("doc_at") - F.col("item_at"))), places)

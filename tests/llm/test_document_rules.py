@@ -96,6 +96,16 @@ def test_each_occurrence_of_an_item_counts_by_itself(spark):
     assert [r.doc_id for r in decontamination.contaminated(_docs(spark, [other, item]), items).collect()] == [1]
 
 
+def test_names_that_begin_sentences_or_lines_are_exchanged(spark):
+    first = "Tom has 5 apples. Tom buys 3 more apples. How many apples does Tom have now?"
+    wrapped = "In the end the farmer gives\nTom all of his  Gala apples and then\nAnn eats one"
+    items = spark.createDataFrame([(7, first), (8, wrapped)], "item_id long, text string")
+    texts = [first.replace("Tom", "Anna"), wrapped.replace("Tom", "Bob").replace("Gala", "Fuji").replace("Ann", "Eve"), "Problem 5\n" + first,
+             " ".join(wrapped.split()), "I ask How The Tom does it. " + first, "Tom has 5 apples. Tom buys 3 more apples. How many apples does he"]
+    found = decontamination.contaminated(_docs(spark, texts), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 7), (1, 8), (2, 7), (3, 8), (4, 7), (5, 7)]  # the last holds 9 of 12 windows
+
+
 def test_toxic_words_are_learned(spark):
     rng = random.Random(6)
     rows, labels = [], []
