@@ -164,9 +164,9 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_
 def best_filling(space: int, lengths: list[int], counts: dict[int, int], budget: int = 2000) -> list[int]:
     """The lengths that waste least of ``space``, none used more often than it is left.
 
-    ``lengths`` ascend. Branches take lengths in descending order; one that could take a
-    longer item in place of what it leaves open is dominated and not entered, and one whose
-    waste cannot fall below the incumbent's is cut. ``budget`` bounds the nodes visited.
+    ``lengths`` ascend. Branches take lengths in descending order, dominated ones included; only
+    at the smallest length is one cut whose waste cannot fall below the incumbent's. ``budget``
+    bounds the nodes visited, so the best filling can be missed.
     """
     best: list[int] = []
     left, top = space, len(lengths)
