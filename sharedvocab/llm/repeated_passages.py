@@ -23,7 +23,7 @@ from sharedvocab.llm.common import durable, narrow, read
 #: Any two places reach positions 0, 1 or 3 (modulo 7) by the same step of at most 6 words.
 PERIOD, COVER = 7, (0, 1, 3)
 #: Bytes of text whose passages are compared at once, before anything is shuffled.
-STRETCH = 16 << 20
+STRETCH = 4 << 20
 #: Parts of a shuffle partition that are compared one after another.
 PARTS = 8
 

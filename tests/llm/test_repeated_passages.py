@@ -35,7 +35,7 @@ def test_cover_reaches_equal_steps():
 
 
 @pytest.mark.parametrize("length", [8, 13])
-@pytest.mark.parametrize("stretch", [1, 16 << 20], ids=["texts apart", "texts together"])
+@pytest.mark.parametrize("stretch", [1, 4 << 20], ids=["texts apart", "texts together"])
 def test_equals_plain_search(spark, monkeypatch, length, stretch):
     monkeypatch.setattr(repeated_passages, "STRETCH", stretch)
     rng = random.Random(length)
