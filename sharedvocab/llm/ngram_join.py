@@ -5,7 +5,8 @@ documents into buckets, so that two documents at the threshold miss each other w
 chance under one in ten billion. Within a bucket, the shingles of each document are hashed
 into groups and their counts are a point of an R-tree. Sets overlap in no more shingles
 than the smaller count of each group, added up, so a node whose largest counts fall short is
-skipped with all below it. What survives is compared shingle by shingle.
+skipped with all below it. What survives is held against counts of finer groups, and then compared
+shingle by shingle. In a bucket whose members mostly belong together already, only the others ask.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharedvocab.llm.byte_arrays import StretchHash, mixed, text_chunks
@@ -26,6 +27,9 @@ SHINGLE = 5
 PERCENT = 75
 BUCKETS = 28
 GROUPS = 128
+#: Groups of the counts that a pair is held against before its shingles are compared.
+FINE_GROUPS = 1024
+_MOST = 65535
 FANOUT = 16
 #: Pairs of a set and a node that are compared in one step.
 PAIRS = 20_000
@@ -103,7 +107,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """(id, grams, counts) for each document: its shingles, and how many of them each group has."""
+    """(id, grams, counts, fine) for each document: its shingles, and how many of them each group and each finer group has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,11 +116,14 @@ def _sets(docs: DataFrame) -> DataFrame:
                 ends = np.append(0, np.cumsum(n)).astype(np.int32)
                 group = np.repeat(np.arange(len(n)), n) * GROUPS + (grams % np.uint64(GROUPS)).astype(np.int64)
                 points = np.bincount(group, minlength=len(n) * GROUPS).reshape(-1, GROUPS).astype(np.int32)
+                fine = [np.minimum(np.bincount(own.astype(np.int64), minlength=FINE_GROUPS), _MOST).astype(np.uint16)
+                        for own in np.split(grams % np.uint64(FINE_GROUPS), ends[1:-1])]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, after - first), pa.ListArray.from_arrays(ends, grams.view(np.int64)),
-                    pa.array([p.tobytes() for p in points], pa.binary())], names=["id", "grams", "counts"])
+                    pa.array([p.tobytes() for p in points], pa.binary()), pa.array([f.tobytes() for f in fine], pa.binary())],
+                    names=["id", "grams", "counts", "fine"])
 
-    return docs.mapInArrow(run, "id long, grams array<long>, counts binary")
+    return docs.mapInArrow(run, "id long, grams array<long>, counts binary, fine binary")
 
 
 class CountTree:
@@ -158,17 +165,16 @@ class CountTree:
 
 
 def _near_pairs(key: int, points: np.ndarray, size: np.ndarray, part: np.ndarray, ids: np.ndarray, side: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Pairs of one bucket's members, of different components, that pass the bound; ``side`` 2 meets side 1 only.
+    """Pairs of one bucket's members, of different components, that pass the bound; ``side`` 2 asks side 1.
 
     A pair that shares several buckets comes from the first of them.
     """
-    held = np.flatnonzero(side < 2)
-    asks = np.flatnonzero(side == 2) if (side == 2).any() else held
+    held, asks = np.flatnonzero(side == 1), np.flatnonzero(side == 2)
+    if not len(held) or not len(asks):
+        return np.zeros((2, 0), np.int64)
     one, two = CountTree(points[held], size[held]).near(points[asks], size[asks])
     one, two = asks[one], held[two]
     pairs = part[one] != part[two]
-    if asks is held:
-        pairs &= one < two
     one, two = one[pairs], two[pairs]
     common = keys[one] == keys[two]
     here = keys[one, common.argmax(axis=1)] == key
@@ -187,14 +193,56 @@ def _pairs_by_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"a": pairs[0], "b": pairs[1]})
 
 
+def _within_bound(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Of the pairs (a, b), those whose counts of finer groups allow enough overlap."""
+    one, two = (sets.select(F.col("id").alias(k), F.size("grams").alias(f"n_{k}"), F.col("fine").alias(f"fine_{k}")) for k in "ab")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            counts = [np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint16).reshape(-1, FINE_GROUPS) for c in ("fine_a", "fine_b")]
+            sizes = batch.column("n_a").to_numpy().astype(np.int64) + batch.column("n_b").to_numpy()
+            least = np.minimum(*counts)
+            fits = ((100 + PERCENT) * least.sum(axis=1, dtype=np.int64) >= PERCENT * sizes) | (least == _MOST).any(axis=1)
+            yield batch.select(["a", "b"]).filter(pa.array(fits))
+
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "n_a", "n_b", "fine_a", "fine_b").mapInArrow(run, "a long, b long")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Of the pairs (a, b), those whose sets overlap enough."""
+    pairs = durable(_within_bound(pairs, sets))
+    ids = narrow(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    sets = sets.select("id", "grams").join(ids, "id", "left_semi")
     one, two = (sets.select(F.col("id").alias(k), F.col("grams").alias(f"grams_{k}")) for k in "ab")
     common = F.size(F.array_intersect("grams_a", "grams_b"))
     both = pairs.join(one, "a").join(two, "b")
     return both.where((100 + PERCENT) * common >= PERCENT * (F.size("grams_a") + F.size("grams_b"))).select("a", "b")
 
 
+def _blocks(shared: DataFrame) -> DataFrame:
+    """(key, block, id, component, side) of the members of buckets (key, id, size, component) that are still apart.
+
+    Members outside a bucket's largest component, on side 2, ask all members, on side 1. Both are dealt into blocks
+    of about ``BLOCK``, so a bucket of any size with few outsiders takes about one row for each member.
+    """
+    parts = shared.groupBy("key", "component").agg(F.count("*").alias("n"))
+    main = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    rows = salted_join(shared.select("key", "id", "size", "component"), main.select("key", "main"), ["key"])
+    asking, held = (F.ceil(n / BLOCK).cast("int") for n in (F.col("size") - F.col("main.n"), F.col("size")))
+
+    def placed(ask: Column, hold: Column) -> Column:
+        return F.xxhash64("key", ask, hold).alias("block")
+
+    mine = F.xxhash64("id")
+    answers = rows.select("*", F.explode(F.sequence(F.lit(0), asking - 1)).alias("ask")).select(
+        "key", placed(F.col("ask"), F.pmod(mine, held).cast("int")), "id", "component", F.lit(1).alias("side"))
+    asks = rows.where(F.col("component") != F.col("main.component")).select("*", F.explode(F.sequence(F.lit(0), held - 1)).alias("hold")).select(
+        "key", placed(F.pmod(mine, asking).cast("int"), F.col("hold")), "id", "component", F.lit(2).alias("side"))
+    return answers.unionByName(asks)
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each document; other columns are not used.
 
@@ -220,14 +268,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # What is still apart within a bucket is compared through the tree.
     parts = connected(links)
     shared = shared.join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = shared.groupBy("key").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 < c2").select("key")
-    open_ = salted_join(shared.select("key", "id", "size", "component"), split, ["key"]).join(
-        sets.select("id", F.size("grams").alias("n"), "counts"), "id").join(members.select("id", "keys"), "id")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    open_ = open_.withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    open_ = open_.select("key", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "id", "n", "counts", "keys",
-                         "component", F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"))
+    open_ = _blocks(shared).join(sets.select("id", F.size("grams").alias("n"), "counts"), "id").join(members.select("id", "keys"), "id")
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     more = open_.repartition(n, "block").sortWithinPartitions("block").mapInPandas(_pairs_by_block, "a long, b long").distinct()
     links = links.union(_linked(more, sets))

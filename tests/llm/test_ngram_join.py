@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from sharedvocab.llm import ngram_join
 from sharedvocab.llm.components import connected
 from sharedvocab.llm.ngram_join import GROUPS, CountTree, near_duplicate_groups
 
@@ -72,3 +73,25 @@ def test_components_of_a_long_chain_and_a_star(spark):
     rng.shuffle(links)
     found = {r.node: r.component for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(200, 260)]}
+
+
+def test_only_outsiders_of_a_large_group_ask(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK", 100)
+    size = 2001
+    shared = spark.range(size).selectExpr("7L as key", "id", f"{size}L as size", "if(id = 5, 5L, 0L) as component")
+    rows = ngram_join._blocks(shared).collect()
+    assert sum(r.side == 1 for r in rows) == size  # every member answers in one block
+    asking = [r for r in rows if r.side == 2]
+    assert {r.id for r in asking} == {5} and {r.block for r in asking} == {r.block for r in rows} and len(asking) == 21
+
+
+def test_large_group_with_an_outsider(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK", 16)
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(60)]
+    texts = {0: " ".join(base[:44] + [f"x{i}" for i in range(10)])}  # linked with some of the others, at best
+    for i in range(1, 150):
+        own = base[:rng.randint(50, 60)]
+        texts[i] = " ".join(own + [f"y{rng.randint(0, 99)}"])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()} == _expected(texts)
