@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharedvocab.llm.byte_arrays import StretchHash, mixed, text_chunks
-from sharedvocab.llm.common import durable, narrow, read
+from sharedvocab.llm.common import durable, narrow, read, salted_join
 
 #: Any two places reach positions 0, 1 or 3 (modulo 7) by the same step of at most 6 words.
 PERIOD, COVER = 7, (0, 1, 3)
 #: Bytes of text whose passages are compared at once, before anything is shuffled.
 STRETCH = 4 << 20
 #: Parts of a shuffle partition that are compared one after another.
-PARTS = 8
+PARTS = 2
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -205,6 +205,13 @@ def repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     return _compared(_passages(held, length, n * PARTS), n, _in_earlier).groupBy("doc_id").agg(places)
 
 
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """(doc_id, own) of the texts that a smaller ``doc_id`` has as a whole."""
+    rows = durable(docs.select("doc_id", "own", F.md5("text").alias("same")))
+    firsts = rows.groupBy("same").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return durable(salted_join(rows, firsts.drop("last"), ["same"]).where("doc_id > first").select("doc_id", "own").distinct())
+
+
 def remove_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     """(doc_id, n_words, n_removed, kept) for each document: ``kept`` are the words left over, joined by single spaces.
 
@@ -215,15 +222,21 @@ def remove_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     ``doc_id`` lose nothing. Other columns are not used.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    found = durable(repeated_passages(docs.where("doc_id is not null"), length))
+    docs = docs.withColumn("own", F.xxhash64("text"))
+    # A later copy of a whole text loses all of its passages, so only the first one is compared.
+    copies = narrow(_later_copies(docs.where("doc_id is not null")).withColumn("copy", F.lit(True)))
+    docs = docs.join(copies, ["doc_id", "own"], "left").drop("own")
+    found = durable(repeated_passages(docs.where("doc_id is not null and copy is null"), length))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, starts in zip(batch.column("text").to_pylist(), batch.column("places")):
+            for text, copy, starts in zip(batch.column("text").to_pylist(), batch.column("copy").to_pylist(), batch.column("places")):
                 words = text.encode("utf-8").split()
                 gone = np.zeros(len(words) + 1, dtype=np.int64)
-                if starts.is_valid:
+                if copy and len(words) >= length:
+                    gone[0] = 1
+                elif starts.is_valid:
                     at = starts.values.to_numpy()
                     at = at[at + length <= len(words)]
                     gone[at] += 1
