@@ -85,35 +85,50 @@ def _blocks(keys: np.ndarray, checks: np.ndarray, docs: np.ndarray, places: np.n
                                        pa.array([False] * len(used) + [True])], names=["part", "keys", "checks", "docs", "places", "settled"])
 
 
-def _compared(blocks: DataFrame, n: int, answer: Callable[[np.ndarray, ...], np.ndarray]) -> DataFrame:
-    """(doc_id, places) of the entries that ``answer`` picks from each part, and of all settled ones."""
-    def found(docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-        order = np.lexsort((places, docs))
-        docs, places = docs[order], places[order]
-        cuts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, np.int64)
-        lists = pa.ListArray.from_arrays(np.append(cuts, len(docs)).astype(np.int32), places.astype(np.int32))
-        return pa.RecordBatch.from_arrays([pa.array(docs[cuts]), lists], names=["doc_id", "places"])
-
-    def compare(rows: list[dict]) -> pa.RecordBatch:
-        keys, checks, docs, places = (_unpacked([r[c] for r in rows]) for c in ("keys", "checks", "docs", "places"))
-        picked = answer(keys, checks, docs) & (places >= 0)
-        return found(docs[picked], places[picked])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[dict] = []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["settled"]:
-                    yield found(_unpacked([row["docs"]]), _unpacked([row["places"]]))
-                    continue
-                if held and held[0]["part"] != row["part"]:
-                    yield compare(held)
-                    held = []
-                held.append(row)
-        if held:
-            yield compare(held)
-
-    return blocks.repartition(n, "part").sortWithinPartitions("part").mapInArrow(run, "doc_id long, places array<int>")
+def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """Rows that come sorted by ``part``, a part at a time."""
+    held: list[dict] = []
+    for batch in batches:
+        for row in batch.to_pylist():
+            if held and held[0]["part"] != row["part"]:
+                yield held
+                held = []
+            held.append(row)
+    if held:
+        yield held
+
+
+def _compared(blocks: DataFrame, n: int, answer: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """(doc_id, places) of the entries that ``answer`` picks from each part, and of all settled ones: a row for each document."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for rows in _by_part(batches):
+            found += [(_unpacked([r["docs"]]), _unpacked([r["places"]])) for r in rows if r["settled"]]
+            if rows := [r for r in rows if not r["settled"]]:
+                keys, checks, docs, places = (_unpacked([r[c] for r in rows]) for c in ("keys", "checks", "docs", "places"))
+                picked = answer(keys, checks, docs) & (places >= 0)
+                found.append((docs[picked], places[picked]))
+        docs, places = map(np.concatenate, zip(*found))
+        own = (mixed(docs.view(np.uint64)) % np.uint64(n)).astype(np.int64)
+        order = np.lexsort((places, docs, own))
+        docs, places, cuts = docs[order], places[order], np.searchsorted(own[order], np.arange(n + 1))
+        used = np.flatnonzero(np.diff(cuts)).tolist()
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *(pa.array([_packed(c[cuts[p]: cuts[p + 1]]) for p in used], pa.binary())
+                                                                        for c in (docs, places))], names=["part", "docs", "places"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _by_part(batches):
+            docs, places = (_unpacked([r[c] for r in rows]) for c in ("docs", "places"))
+            order = np.lexsort((places, docs))
+            docs, places = docs[order], places[order]
+            new = np.append(True, (docs[1:] != docs[:-1]) | (places[1:] != places[:-1]))
+            docs, places = docs[new], places[new]
+            cuts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
+            lists = pa.ListArray.from_arrays(np.append(cuts, len(docs)).astype(np.int32), places.astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(docs[cuts]), lists], names=["doc_id", "places"])
+
+    found = blocks.repartition(n, "part").sortWithinPartitions("part").mapInArrow(compare, "part int, docs binary, places binary")
+    return found.repartition(n, "part").sortWithinPartitions("part").mapInArrow(gather, "doc_id long, places array<int>")
 
 
 def _in_several(keys: np.ndarray, checks: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -194,15 +209,14 @@ def _passages(docs: DataFrame, length: int, parts: int) -> DataFrame:
 def repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     """(doc_id, places) of the passages of ``length`` words (8 at least) that a document with a smaller id holds too.
 
-    ``places`` are the numbers, from 0, of the words they start with, in any order and once each; documents without any have no row.
+    ``places`` are the numbers, from 0, of the words they start with, ascending; documents without any have no row.
     """
     if length <= PERIOD:
         raise ValueError(f"passages need more than {PERIOD} words")
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    places = F.array_distinct(F.flatten(F.collect_list("places"))).alias("places")
-    anchors = durable(_compared(_anchors(docs, length, n * PARTS), n, _in_several).groupBy("doc_id").agg(places))
+    anchors = durable(_compared(_anchors(docs, length, n * PARTS), n, _in_several))
     held = docs.join(narrow(anchors.select("doc_id")), "doc_id", "left_semi").join(anchors, "doc_id").select("doc_id", "text", "places")
-    return _compared(_passages(held, length, n * PARTS), n, _in_earlier).groupBy("doc_id").agg(places)
+    return _compared(_passages(held, length, n * PARTS), n, _in_earlier)
 
 
 def _later_copies(docs: DataFrame) -> DataFrame:
