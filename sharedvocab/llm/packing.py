@@ -3,18 +3,18 @@
 Documents are tokenized on the executors. What remains of each after full-length
 pieces are cut off is an item to pack, and items of one length are alike, so the
 packing problem is a table of counts by length: at most ``capacity`` rows, however
-large the corpus. Bin completion solves it: the largest remaining item is completed
-by the undominated filling that wastes least, found by branch and bound with the
-best-fit filling as the first incumbent, and the filling is repeated as often as
-the counts allow. Spark then deals the sequences out to the pieces.
+large the corpus. The best-fit plan is the incumbent. Bin completion searches for one with fewer
+sequences: it completes the longest item left with undominated fillings, repeats each
+as often as the counts allow, and turns back once more is wasted than a better plan
+can. Spark then deals the sequences out to the pieces.
 """
 
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -28,20 +28,44 @@ from pyspark.sql import functions as F
 from sharedvocab.llm.byte_arrays import text_chunks
 from sharedvocab.llm.common import durable, read
 
-_LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
-#: Texts whose pre-tokens follow from byte classes alone: Latin letters, digits, ASCII punctuation without apostrophes, single spaces or line feeds.
-_SIMPLE = re.compile(rf"[ \n]?(?:[!-&(-~{_LETTERS}]+[ \n]?)*+")
 _CLASS = np.full(256, 1, dtype=np.uint8)  # letters, and all bytes of non-ASCII letters
 _CLASS[33:127] = 3
 _CLASS[[*range(48, 58)]] = 2
 _CLASS[[*range(65, 91), *range(97, 123)]] = 1
 _CLASS[32], _CLASS[10] = 4, 5
+#: Second bytes of Latin letters after the first bytes 0xC2 and 0xC3.
+_LATIN = np.zeros((2, 256), dtype=bool)
+_LATIN[0, [0xAA, 0xB5, 0xBA]] = True
+_LATIN[1, 0x80:0xC0] = True
+_LATIN[1, [0x97, 0xB7]] = False
+_PLAIN = np.zeros(256, dtype=bool)
+_PLAIN[[10, *range(32, 39), *range(40, 127), *range(0x80, 0xC0), 0xC2, 0xC3]] = True
+#: Steps of one search for a plan with fewer sequences. The problem has no fast exact answer; without one in time, the best plan so far stays.
+STEPS = 3_000
 #: Pre-tokens that a worker remembers before it starts anew.
 _MOST_CACHED = 400_000
 #: Bytes of text that a worker tokenizes at once: new pre-tokens of a larger stretch take more memory than the texts.
 _CHUNK = 1 << 20
 
 
+def simple_texts(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Which texts have pre-tokens that follow from byte classes alone.
+
+    They hold Latin letters, digits, ASCII punctuation without apostrophes, and single spaces or line feeds.
+    """
+    odd = ~_PLAIN[data]
+    first = np.flatnonzero(data >= 0xC2)
+    first = first[first + 1 < len(data)]
+    odd[first] |= ~_LATIN[(data[first] == 0xC3).astype(np.int8), data[first + 1]]
+    space = _CLASS[data] >= 4
+    double = np.flatnonzero(space[1:] & space[:-1]) + 1
+    begun = np.zeros(len(data) + 1, dtype=bool)
+    begun[offsets] = True
+    out = np.ones(len(offsets) - 1, dtype=bool)
+    out[np.searchsorted(offsets, np.concatenate([np.flatnonzero(odd), double[~begun[double]]]), side="right") - 1] = False
+    return out
+
+
 class PieceCache:
     """Token ids of pre-tokens, by a byte-level tokenizer file; ids of whole texts on top of it."""
 
@@ -50,7 +74,7 @@ class PieceCache:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
@@ -77,9 +101,10 @@ class PieceCache:
     def chunk_ids(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a chunk, one after another, and how many each text has."""
         raw, n = data.tobytes(), len(offsets) - 1
-        texts = [raw[a:b].decode("utf-8") for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-        simple = np.fromiter((
-            _SIMPLE.fullmatch(t) is not None and not any(s in t for s in self.special) for t in texts), dtype=bool, count=n)
+        bounds = offsets.tolist()
+        simple = simple_texts(offsets, data)
+        if any(s in raw for s in self.special):
+            simple &= np.fromiter((not any(s in raw[a:b] for s in self.special) for a, b in zip(bounds, bounds[1:])), dtype=bool, count=n)
         kind = _CLASS[data]
         starts = np.ones(len(data), dtype=bool)
         starts[1:] = (kind[1:] >= 4) | ((kind[1:] != kind[:-1]) & (kind[:-1] != 4))
@@ -89,7 +114,7 @@ class PieceCache:
         ends = np.append(at[1:], len(data))
         ends = np.minimum(ends, offsets[text_of + 1])
         parts = _slices(data, at, ends).dictionary_encode()
-        which = self.places(parts.dictionary.to_pylist())[parts.indices.to_numpy()]
+        which = self.places(parts.dictionary.to_numpy(zero_copy_only=False).tolist())[parts.indices.to_numpy()]
         sizes = self.starts[which + 1] - self.starts[which]
         ids = _gather(self.flat, self.starts[which], sizes)
         counts = np.bincount(text_of, weights=sizes, minlength=n).astype(np.int64)
@@ -97,7 +122,7 @@ class PieceCache:
             return ids, counts
         own = np.split(ids, np.cumsum(counts)[:-1])
         others = np.flatnonzero(~simple)
-        for i, e in zip(others.tolist(), self.encode([texts[i] for i in others])):
+        for i, e in zip(others.tolist(), self.encode([raw[bounds[i]: bounds[i + 1]].decode("utf-8") for i in others.tolist()])):
             own[i], counts[i] = e, len(e)
         return np.concatenate(own), counts
 
@@ -161,75 +186,150 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PIECES)
 
 
-def best_filling(space: int, lengths: list[int], counts: dict[int, int], budget: int = 2000) -> list[int]:
-    """The lengths that waste least of ``space``, none used more often than it is left.
-
-    ``lengths`` ascend. Branches take lengths in descending order, dominated ones included; only
-    at the smallest length is one cut whose waste cannot fall below the incumbent's. ``budget``
-    bounds the nodes visited, so the best filling can be missed.
+Run = tuple[int, int, int, int, int, int]
+
+
+def best_fit_decreasing(counts: dict[int, int], capacity: int) -> tuple[int, list[Run]]:
+    """Number of sequences and runs when each item, from the longest on, goes where it leaves least space."""
+    spaces: dict[int, list[tuple[int, int]]] = {}  # space left: (first sequence, sequences)
+    runs, n = [], 0
+    for size in sorted(counts, reverse=True):
+        done, todo = 0, counts[size]
+        for space in sorted(s for s in spaces if s >= size):
+            own, each = spaces.pop(space), space // size
+            while own and todo:
+                first, m = own.pop()
+                times = min(m, todo // each) or 1
+                used = min(each, todo)
+                runs.append((size, done, times * used, first, used, capacity - space))
+                spaces.setdefault(space - used * size, []).append((first, times))
+                done, todo = done + times * used, todo - times * used
+                if times < m:
+                    own.append((first + times, m - times))
+            if own:
+                spaces.setdefault(space, []).extend(own)
+            if not todo:
+                break
+        each = capacity // size
+        for times, used in ((todo // each, each), (1, todo % each)):
+            if times and used:
+                runs.append((size, done, times * used, n, used, 0))
+                spaces.setdefault(capacity - used * size, []).append((n, times))
+                done, n = done + times * used, n + times
+    return n, runs
+
+
+def fillings(space: int, counts: dict[int, int], most_waste: int) -> Iterator[tuple[int, ...] | None]:
+    """Undominated ways to fill ``space`` with items at hand, those that waste least first, of these the longest items first.
+
+    Sums that the shorter items can reach are known for each length, so no branch is entered whose
+    waste must exceed what is asked for. A filling is dominated if one item left over could take
+    the place of two of its own; None stands for it, as finding it took time too.
+    """
+    lengths = [k for k in sorted(counts) if k <= space and counts[k]]
+    reach, mask = [1], (1 << (space + 1)) - 1
+    for k in lengths:
+        sums, left, part = reach[-1], min(counts[k], space // k), 1
+        while left:
+            part = min(part, left)
+            sums |= (sums << (k * part)) & mask
+            left, part = left - part, part * 2
+        reach.append(sums)
+
+    def exact(total: int, i: int, taken: tuple[int, ...]) -> Iterator[tuple[int, ...]]:
+        if not total:
+            yield taken
+            return
+        for j in range(bisect_right(lengths, total, 0, i), 0, -1):
+            k = lengths[j - 1]
+            for times in range(min(counts[k], total // k), 0, -1):
+                if reach[j - 1] >> (total - k * times) & 1:
+                    yield from exact(total - k * times, j - 1, taken + (k,) * times)
+
+    def dominated(taken: tuple[int, ...], waste: int) -> bool:
+        free = {k for k in lengths if counts[k] > taken.count(k)}
+        own = Counter(taken)
+        pairs = {a + b for a in own for b in own if a < b or a == b and own[a] > 1}
+        return any(s + w in free for s in pairs for w in range(waste + 1))
+
+    for waste in range(min(most_waste, space) + 1):
+        if reach[-1] >> (space - waste) & 1:
+            yield from (None if dominated(f, waste) else f for f in exact(space - waste, len(lengths), ()))
+
+
+def complete_bins(counts: dict[int, int], capacity: int, most: int, steps: int = STEPS) -> tuple[int, list[Run]] | None:
+    """A plan of at most ``most`` sequences, if the search finds one within so many ``steps``.
+
+    Each sequence is built around the longest item left, and a filling is repeated while its items
+    last. A branch ends when its sequences waste more than ``most`` of them can.
     """
-    best: list[int] = []
-    left, top = space, len(lengths)
-    used: dict[int, int] = {}
-    while (i := bisect_right(lengths, left, 0, top)):  # the best-fit filling is the first incumbent
-        size = lengths[i - 1]
-        if counts[size] > used.get(size, 0):
-            used[size] = used.get(size, 0) + 1
-            best.append(size)
-            left -= size
-        else:
-            top = i - 1
-    waste, nodes = left, budget
-    used = {}
-
-    def enter(left: int, top: int, taken: list[int]) -> None:
-        nonlocal best, waste, nodes
-        nodes -= 1
-        if left < waste:
-            best, waste = taken[:], left
-        i = bisect_right(lengths, left, 0, top)
-        while i and waste and nodes > 0:
-            size = lengths[i - 1]
-            if size * (left // size) < left - waste and i == 1:
-                return
-            if counts[size] > used.get(size, 0):
-                used[size] = used.get(size, 0) + 1
-                taken.append(size)
-                enter(left - size, i, taken)
-                taken.pop()
-                used[size] -= 1
-            i -= 1
-
-    if waste:
-        enter(space, len(lengths), [])
-    return best
-
-
-def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
+    spare = most * capacity - sum(k * n for k, n in counts.items())
+    if spare < 0:
+        return None
+    counts, done, wasted, n = dict(counts), dict.fromkeys(counts, 0), 0, 0
+    path: list[tuple[int, Iterator, tuple | None]] = []
+
+    def options() -> tuple[int, Iterator, None]:
+        largest = max(k for k in counts if counts[k])
+        others = dict(counts)
+        others[largest] -= 1
+        return largest, fillings(capacity - largest, others, spare - wasted), None
+
+    path.append(options())
+    for _ in range(steps):
+        largest, ways, _ = path[-1]
+        filling = next(ways, False)
+        if filling is None:
+            continue
+        if filling is False:  # take back the sequences before
+            path.pop()
+            if not path:
+                return None
+            largest, ways, (uses, times, waste) = path[-1]
+            for k, m in uses.items():
+                counts[k] += times * m
+            wasted, n = wasted - times * waste, n - times
+            path[-1] = largest, ways, None
+            continue
+        uses = Counter((largest, *filling))
+        waste = capacity - largest - sum(filling)
+        times = min(counts[k] // m for k, m in uses.items())
+        if waste:
+            times = min(times, (spare - wasted) // waste)
+        for k, m in uses.items():
+            counts[k] -= times * m
+        wasted, n = wasted + times * waste, n + times
+        path[-1] = largest, ways, (uses, times, waste)
+        if not any(counts.values()):
+            break
+        path.append(options())
+    else:
+        return None
+    runs, sequence = [], 0
+    for _, _, (uses, times, _) in path:
+        offset = 0
+        for size, m in uses.items():
+            runs.append((size, done[size], times * m, sequence, m, offset))
+            done[size] += times * m
+            offset += size * m
+        sequence += times
+    return sequence, runs
+
+
+def plan_sequences(counts: dict[int, int], capacity: int) -> list[Run]:
     """(length, first item, items, sequence, items in each sequence, offset) of runs of items of one length.
 
     ``counts`` maps lengths from 1 to ``capacity`` to numbers of items. Items of a length are
-    numbered from 0; a run's items fill consecutive sequences from ``sequence`` on.
+    numbered from 0; a run's items fill consecutive sequences from ``sequence`` on. The best-fit
+    plan is the incumbent: bin completion looks for one with fewer sequences, down to the least
+    number that could hold all tokens, or all items longer than half a sequence.
     """
     counts = {k: n for k, n in counts.items() if n}
-    lengths, done, sequence = sorted(counts), dict.fromkeys(counts, 0), 0
-    out = []
-    while lengths:
-        largest = lengths[-1]
-        counts[largest] -= 1
-        filling = [largest, *best_filling(capacity - largest, lengths, counts)]
-        counts[largest] += 1
-        uses = {k: filling.count(k) for k in filling}
-        times = min(counts[k] // n for k, n in uses.items())
-        offset = 0
-        for size, n in uses.items():
-            out.append((size, done[size], times * n, sequence, n, offset))
-            done[size] += times * n
-            counts[size] -= times * n
-            offset += size * n
-        sequence += times
-        lengths = [k for k in lengths if counts[k]]
-    return out
+    best, runs = best_fit_decreasing(counts, capacity)
+    least = max(-(-sum(k * n for k, n in counts.items()) // capacity), sum(n for k, n in counts.items() if 2 * k > capacity))
+    while best > least and (found := complete_bins(counts, capacity, best - 1)):
+        best, runs = found
+    return sorted(runs)
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
