@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from sharedvocab.functions.text import strip_bom, whitespace_tokens
 from sharedvocab.operators.broadcast import broadcast_if_bounded
+from sharedvocab.operators.counts import word_count
+from sharedvocab.operators.tokenize import tokenize
 from sharedvocab.session import path_exists, scratch_path
-from sharedvocab.sources.tables import read_table
+from sharedvocab.sources.tables import corpus_lines, read_table
 from sharedvocab.streaming.common import latest_epoch, table_source, line_stream, run_available, write_epoch
 
 
@@ -67,6 +69,37 @@ def corpus_word_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_word_counts(spark, root + "/table")
 
 
+def recount(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """(corpus, word, cnt) counted anew from all landed lines."""
+    return word_count(tokenize(corpus_lines(lines, files), "whitespace", keep=["corpus"], with_pos=False), ["corpus"])
+
+
+def check_counts(table: DataFrame, expected: DataFrame) -> None:
+    """Fail if two tables of (corpus, word, cnt) differ in any row or hold one twice."""
+    sides = [df.select("corpus", "word", "cnt", F.lit(s).alias("side")) for df, s in ((table, 1), (expected, -1))]
+    rows = sides[0].unionByName(sides[1]).groupBy("corpus", "word", "cnt").agg(F.sum("side").alias("more"), F.count(F.lit(1)).alias("n"))
+    wrong = rows.where("more <> 0 or n <> 2").select("corpus", "word", "cnt", "more").take(5)
+    if wrong:
+        raise ValueError(f"the count table differs from a recount of its lines, for instance in {wrong}")
+
+
+def compacted_word_counts(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Land all lines in several batches, fold the count table they leave into one version, and check it against a recount.
+
+    The folded table is written whole to a new folder, so readers of the old one never see half of it.
+    """
+    root = scratch_path(spark, "folded-counts")
+    lines, files = (read_table(spark, data_dir, name) for name in ("corpus_lines", "corpus_files"))
+    for batch in range(batches):
+        landed = lines.where(F.pmod(F.xxhash64("line_id", "landed_at"), F.lit(batches)) == batch)
+        landed.write.mode("append").parquet(root + "/landed")
+        run_available(start_upserts(line_stream(spark, root + "/landed"), files, root + "/table", root + "/checkpoint"))
+    compact(spark, root + "/table", root + "/folded")
+    folded = _versions(spark, root + "/folded").select("corpus", "word", "cnt")
+    check_counts(folded, recount(lines, files))
+    return folded
+
+
 # Equivalent DuckDB SQL, used by the tests: the table after every line has landed.
 CORPUS_WORD_COUNTS_SQL = (
     "SELECT corpus, word, CAST(count(*) AS BIGINT) AS cnt FROM (SELECT f.corpus, "

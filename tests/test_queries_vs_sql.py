@@ -9,6 +9,7 @@ from sharedvocab.plans import corpora as co
 from sharedvocab.plans import requests as rq
 from sharedvocab.plans import shared_words as sw
 from sharedvocab.plans import token_queries as tq
+from sharedvocab.plans import word_lists as wl
 from sharedvocab.streaming import ingest, live_ranking, word_counts
 
 CASES = {
@@ -51,6 +52,8 @@ CASES = {
     "ingest_landed_lines": (ingest.ingest_landed_lines, ingest.INGEST_LANDED_LINES_SQL),
     "stream_shared_words_total": (live_ranking.stream_shared_words_total, sw.SHARED_WORDS_TOTAL_SQL),
     "stream_shared_words_left": (live_ranking.stream_shared_words_left, sw.SHARED_WORDS_LEFT_SQL),
+    "build_stopword_list": (wl.build_stopword_list, wl.BUILD_STOPWORD_LIST_SQL),
+    "compacted_word_counts": (word_counts.compacted_word_counts, word_counts.CORPUS_WORD_COUNTS_SQL),
     "corpus_word_counts_upsert": (word_counts.corpus_word_counts_upsert, word_counts.CORPUS_WORD_COUNTS_SQL),
 }
 
