@@ -1,7 +1,7 @@
 """Find secrets by patterns, and by how little their characters resemble ordinary identifiers.
 
 Two Markov models give the chance of each character after the one before it: one is trained on
-the strings that the patterns find, one on ordinary words. A word that the first explains much
+the strings that the patterns find, one on all other strings of the corpus. A word that the first explains much
 better than the second looks random and is reported.
 """
 
@@ -19,18 +19,20 @@ from sharedvocab.llm.spans import SPAN, find, listed, of_kind, overlaps
 #: Character classes of the models; a character outside them is the last class.
 ALPHABET = string.ascii_letters + string.digits + "+/_=.-"
 STATES = len(ALPHABET) + 1
-#: Documents whose words train the model of ordinary identifiers, at most: those with the smallest hashed ids.
-TRAIN_ROWS = 2000
 #: Weight, in characters, of a character's overall share in its chance after another one.
 PRIOR = 20
-#: A string is reported from this log-likelihood ratio for each character on, and of this length on.
-LEAST_RATIO = 0.7
+#: A string is reported from this share of the log-likelihood ratio that known secrets have for each character, and of this length on.
+LEAST_SHARE = 0.4
 LEAST_LENGTH = 20
 
 _ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _TOKEN = rf"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{{{LEAST_LENGTH},}}+"
 
 
+#: Strings that hold a secret of a fixed form.
+KNOWN = r"AKIA[A-Z0-9]{12}|[0-9a-f]{32}|(?i:password|passwd|secret|token|api_?key)="
+
+
 def known_secrets(text: Column) -> Column:
     """Spans of assigned passwords and tokens, access keys and long hexadecimal strings, by start, then kind in that order."""
     assign = F.filter(find(text, _ASSIGN, "assign", F.contains(text, F.lit("=")) | F.contains(text, F.lit(":"))),
@@ -40,6 +42,11 @@ def known_secrets(text: Column) -> Column:
     return by_start(F.concat(assign, access, digits))
 
 
+def judged(word: Column) -> Column:
+    """Whether a string is long and mixed enough to be a secret."""
+    return (F.char_length(word) >= LEAST_LENGTH) & word.rlike("[0-9]") & word.rlike("[A-Za-z]")
+
+
 def by_start(spans: Column) -> Column:
     """Spans by start, then kind: assign, access, hex, random."""
     rank = F.array(*map(F.lit, ("assign", "access", "hex", "random")))
@@ -56,13 +63,13 @@ def _steps(word: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.char_length(word) - 1), lambda i: state(i) * STATES + state(i + 1))
 
 
-def log_ratios(samples: DataFrame) -> list[float]:
-    """log P(next | previous, random) - log P(next | previous, ordinary) for each pair, from (word, random).
+def log_ratios(samples: DataFrame) -> tuple[list[float], float]:
+    """log P(next | previous, random) - log P(next | previous, ordinary) for each pair, from (word, random, n).
 
-    Rare characters borrow from how often each character follows any other. The result has one number for each pair of classes, however many samples there are.
+    Rare characters borrow from how often each character follows any other. The result has one number for each pair of classes, however many samples there are, and the mean over the random samples.
     """
-    pairs = samples.where(F.char_length("word") > 1).select("random", F.explode(_steps(F.col("word"))).alias("pair"))
-    counts = pairs.groupBy("pair").agg(F.sum(F.col("random").cast("long")).alias("yes"), F.sum((~F.col("random")).cast("long")).alias("no"))
+    pairs = samples.where(F.char_length("word") > 1).select("random", "n", F.explode(_steps(F.col("word"))).alias("pair"))
+    counts = pairs.groupBy("pair").agg(F.sum(F.when(F.col("random"), F.col("n")).otherwise(0)).alias("yes"), F.sum(F.when(F.col("random"), 0).otherwise(F.col("n"))).alias("no"))
     yes, no = [0] * STATES**2, [0] * STATES**2
     for r in counts.collect():  # STATES squared rows at most
         yes[r.pair], no[r.pair] = r.yes, r.no
@@ -73,7 +80,8 @@ def log_ratios(samples: DataFrame) -> list[float]:
         share = [n / sum(after_any) for n in after_any]
         return [(n + PRIOR * p) / (sum(row) + PRIOR) for row in rows for n, p in zip(row, share)]
 
-    return [log(y / n) for y, n in zip(chances(yes), chances(no))]
+    ratios = [log(y / n) for y, n in zip(chances(yes), chances(no))]
+    return ratios, sum(n * r for n, r in zip(yes, ratios)) / max(sum(yes), 1)
 
 
 def secret_spans(docs: DataFrame) -> DataFrame:
@@ -83,23 +91,25 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     tokens = F.filter(find(text, _TOKEN, "random", text.rlike(rf"[A-Za-z0-9+/_.=-]{{{LEAST_LENGTH}}}")),
-                      lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]"))
+                      lambda s: judged(s["value"]))
     rows = docs.select("doc_id", let(known_secrets(text), lambda b: F.struct(
         b.alias("base"), F.filter(tokens, lambda t: ~overlaps(b, t["start"], t["end"])).alias("tokens"))).alias("m"))
     found = durable(rows.select("doc_id", "m.*"))
     value = F.col("s.value")
     secret = F.when(F.col("s.kind") == "assign", F.regexp_extract(value, _ASSIGN, 1)).otherwise(value)
-    random = found.select(F.explode("base").alias("s")).select(secret.alias("word"), F.lit(True).alias("random"))
-    sample = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_ROWS).distinct()
-    ordinary = docs.join(F.broadcast(sample), "doc_id").select(  # TRAIN_ROWS numbers
-        F.explode(F.regexp_extract_all("text", F.lit(r"(?<![\w+/=.-])[A-Za-z_]{4,}+(?![\w+/=-])"), F.lit(0))).alias("word"), F.lit(False).alias("random"))
+    random = found.select(F.explode("base").alias("s")).select(secret.alias("word")).groupBy("word").agg(F.lit(True).alias("random"), F.lit(1).cast("long").alias("n"))
+    # Every string of the corpus is ordinary but known secrets and those still to be judged; each different one is taken apart once.
+    seen = docs.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_.=-]{4,}+"), F.lit(0))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    ordinary = seen.join(random.select("word"), "word", "left_anti").where(~F.col("word").rlike(KNOWN) & ~judged(F.col("word"))).select(
+        "word", F.lit(False).alias("random"), (1 + F.floor(F.log2("n"))).cast("long").alias("n"))
     if random.isEmpty():
         return found.select("doc_id", "base", F.col("base").alias("spans"))
-    table = F.array(*map(F.lit, log_ratios(random.union(ordinary))))
+    ratios, usual = log_ratios(random.union(ordinary))
+    table = F.array(*map(F.lit, ratios))
 
     def looks_random(s: Column) -> Column:
         total = F.aggregate(_steps(s["value"]), F.lit(0.0), lambda n, p: n + F.get(table, p))
-        return total >= LEAST_RATIO * (F.char_length(s["value"]) - 1)
+        return total >= LEAST_SHARE * usual * (F.char_length(s["value"]) - 1)
 
     more = F.when(F.size("tokens") > 0, F.filter("tokens", looks_random)).otherwise(F.array().cast(SPAN))
     return found.select("doc_id", "base", by_start(F.concat("base", more)).alias("spans"))

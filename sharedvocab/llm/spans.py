@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from sharedvocab.llm.common import let
 
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
+#: Matches that are gathered in one array before it joins the others: appending copies an array.
+BLOCK = 256
 
 
 def find(text: Column, pattern: str, kind: str, only_if: Column) -> Column:
@@ -17,7 +19,6 @@ def find(text: Column, pattern: str, kind: str, only_if: Column) -> Column:
     """
     def place(gaps: Column) -> Column:
         hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
 
         def add(state: Column, pair: Column) -> Column:
             begin = state["at"] + F.char_length(pair["gap"])
@@ -25,8 +26,16 @@ def find(text: Column, pattern: str, kind: str, only_if: Column) -> Column:
             span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["hit"].alias("value"))
             return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
 
-        pairs = F.zip_with(F.slice(gaps, 1, F.size(gaps) - 1), hits, lambda g, h: F.struct(g.alias("gap"), h.alias("hit")))
-        return F.aggregate(pairs, start, add)["found"]
+        def blocks(pairs: Column) -> Column:
+            def add_block(state: Column, i: Column) -> Column:
+                first = F.struct(state["at"].alias("at"), F.array().cast(SPAN).alias("found"))
+                return let(F.aggregate(F.slice(pairs, i * BLOCK + 1, F.lit(BLOCK)), first, add), lambda own: F.struct(
+                    own["at"].alias("at"), F.concat(state["found"], F.array(own["found"])).alias("found")))
+
+            start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
+            return F.flatten(F.aggregate(F.sequence(F.lit(0), F.floor(F.size(pairs) / BLOCK).cast("int")), start, add_block)["found"])
+
+        return let(F.zip_with(F.slice(gaps, 1, F.size(gaps) - 1), hits, lambda g, h: F.struct(g.alias("gap"), h.alias("hit"))), blocks)
 
     return F.when(only_if, let(F.split(text, pattern, -1), place)).otherwise(F.array().cast(SPAN))
 
