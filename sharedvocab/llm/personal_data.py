@@ -1,9 +1,10 @@
 """Find personal data by patterns, and more of it by the company it keeps.
 
 Matches of fixed patterns are seeds. A seed's context, the word before it and the shape of the
-text itself, becomes a pattern of its own. Patterns and instances then score each other: a
-pattern by how many of its instances are known, an instance by its best pattern. What only
-trusted patterns point to is reported too.
+text itself, becomes a pattern of its own. Groups of digits that spaces, brackets or hyphens join
+are one instance. Patterns and instances then score each other: a pattern by how many of its
+instances are known or vouched for, an instance by its best trusted pattern. What only trusted
+patterns point to is reported too.
 """
 
 from __future__ import annotations
@@ -12,13 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharedvocab.llm.common import durable, let, narrow, read, salted_join
-from sharedvocab.llm.spans import SPAN, find, listed, of_kind, replaced
+from sharedvocab.llm.spans import SPAN, find, known_kinds, listed, of_kind, replaced
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
-#: A pattern is trusted if this share of its instances is known, and at least so many different seeds have it.
+#: A pattern is trusted if this share of its instances is known or found by another trusted one, and at least so many different seeds have it.
 LEAST_TRUST = 0.8
 LEAST_SEEDS = 5
+#: Fewest and most characters of an instance.
+LENGTHS = 6, 64
 
 _LOCAL = "A-Za-z0-9._%+-"
 # The same matches as [local]+@host(.host)+, d.d.d.d, and d([ -]?d)+ of 13 digits or more, written so that long runs are read once.
@@ -28,7 +31,7 @@ _CARD = r"(?=[0-9](?:[ -]?[0-9]){12})[0-9]++(?:[ -][0-9]++)*+"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _LEADING = r"^[^\s0-9@]++\s++"
-_IN_CONTEXT = r"(?<!\S)[^\s0-9@]++\s++(?=[^\s0-9@]*+[0-9@])\S++"
+_IN_CONTEXT = r"(?<!\S)[^\s0-9@]++\s++(?=[^\s0-9@]*+[0-9@])\S++(?:(?<=[0-9)])\x20\(?[0-9][0-9().-]*+(?!\w))*+"
 
 
 def _digits(value: Column) -> Column:
@@ -58,23 +61,31 @@ def seeds(text: Column) -> Column:
         F.filter(find(text, _PHONE, "phone", F.contains(text, F.lit("+"))), lambda s: length(s).between(9, 15)))
 
 
+def _shape(instance: Column) -> Column:
+    """Letters as a, digits as 9; of numbers only the last two groups, so that prefixes and separators may differ."""
+    digits = F.regexp_replace(F.regexp_replace(instance, "[0-9]", "9"), "[^9]+", "-")
+    return F.when(instance.rlike(r"[\p{L}@]"), F.regexp_replace(F.regexp_replace(instance, r"\p{L}+", "a"), "[0-9]", "9")).otherwise(
+        F.regexp_extract(digits, "9+(?:-9+)?$", 0))
+
+
 def _candidates(text: Column, known: Column) -> Column:
-    """Words with a digit or @ that follow an ordinary word: place, pattern, and the kind if they are known."""
+    """Identifiers with a digit or @ that follow an ordinary word: place, pattern, and the kind if they are known."""
     def one(s: Column) -> Column:
-        before = F.regexp_extract(s["value"], _LEADING, 0)
-        token = F.regexp_replace(F.substring(s["value"], F.char_length(before) + 1, F.char_length(s["value"])), r"^[^\p{L}\p{N}+]+|[^\p{L}\p{N}]+$", "")
-        start = s["start"] + F.char_length(before) + F.instr(F.substring(s["value"], F.char_length(before) + 1, F.char_length(s["value"])), token) - 1
-        shape = F.regexp_replace(F.regexp_replace(token, r"\p{L}+", "a"), "[0-9]", "9")
-        return F.struct(start.alias("start"), (start + F.char_length(token)).alias("end"), token.alias("instance"),
-                        F.concat(F.lower(F.trim(before)), F.lit(" "), shape).alias("pattern"))
+        return let(F.regexp_extract(s["value"], _LEADING, 0), lambda before: let(
+            F.substring(s["value"], F.char_length(before) + 1, F.char_length(s["value"])), lambda rest: let(
+                F.regexp_replace(rest, r"^[^\p{L}\p{N}+(]+|[^\p{L}\p{N}]+$", ""), lambda own: placed(
+                    s["start"] + F.char_length(before) + F.instr(rest, own) - 1, before, own))))
+
+    def placed(start: Column, before: Column, own: Column) -> Column:
+        return F.struct(start.alias("start"), (start + F.char_length(own)).alias("end"), own.alias("instance"),
+                        F.concat(F.lower(F.trim(before)), F.lit(" "), _shape(own)).alias("pattern"))
 
-    def labelled(c: Column) -> Column:
-        own = F.filter(known, lambda k: (k["start"] < c["end"]) & (k["end"] > c["start"]))
-        return F.struct(c["start"].alias("start"), c["end"].alias("end"), c["instance"].alias("instance"), c["pattern"].alias("pattern"),
-                        F.get(own, F.lit(0))["kind"].alias("kind"))
+    def labelled(found: Column) -> Column:
+        return F.zip_with(found, known_kinds(found, known), lambda c, kind: F.struct(
+            c["start"].alias("start"), c["end"].alias("end"), c["instance"].alias("instance"), c["pattern"].alias("pattern"), kind.alias("kind")))
 
-    found = F.filter(F.transform(find(text, _IN_CONTEXT, "", text.rlike("[0-9@]")), one), lambda c: F.char_length(c["instance"]) >= 6)
-    return F.transform(found, labelled)
+    found = F.transform(find(text, _IN_CONTEXT, "", text.rlike("[0-9@]")), one)
+    return let(F.filter(found, lambda c: F.char_length(c["instance"]).between(*LENGTHS)), labelled)
 
 
 def _discovered(marked: DataFrame) -> DataFrame:
@@ -85,12 +96,13 @@ def _discovered(marked: DataFrame) -> DataFrame:
     graph = durable(graph.withColumn("score", score))
     for _ in range(ROUNDS):
         patterns = graph.groupBy("pattern").agg(
-            F.avg("score").alias("trust"), F.count("kind").alias("seeds"), F.mode("kind").alias("as_kind")).where(F.col("seeds") >= LEAST_SEEDS)
+            F.avg("score").alias("trust"), F.count("kind").alias("seeds"), F.mode("kind", True).alias("as_kind")).where(
+            (F.col("seeds") >= LEAST_SEEDS) & (F.col("trust") >= LEAST_TRUST))
         scored = salted_join(graph, patterns, ["pattern"], "left")
         instances = scored.groupBy("instance").agg(F.max("trust").alias("best"))
         graph = durable(salted_join(graph.drop("score"), instances, ["instance"], "left").select(
             "pattern", "instance", "kind", F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("score")))
-    trusted = patterns.where(F.col("trust") >= LEAST_TRUST).select("pattern", "as_kind")
+    trusted = patterns.select("pattern", "as_kind")
     span = F.struct(F.col("as_kind").alias("kind"), "start", "end", F.col("instance").alias("value"))
     return salted_join(seen.where("kind is null"), trusted, ["pattern"]).groupBy("row").agg(F.collect_list(span).alias("extra"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharedvocab.llm.common import durable, let, read
-from sharedvocab.llm.spans import SPAN, find, listed, of_kind, overlaps
+from sharedvocab.llm.spans import SPAN, find, known_kinds, listed, of_kind
 
 #: Character classes of the models; a character outside them is the last class.
 ALPHABET = string.ascii_letters + string.digits + "+/_=.-"
@@ -92,8 +92,12 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     tokens = F.filter(find(text, _TOKEN, "random", text.rlike(rf"[A-Za-z0-9+/_.=-]{{{LEAST_LENGTH}}}")),
                       lambda s: judged(s["value"]))
+
+    def apart(base: Column, tokens: Column) -> Column:
+        return let(known_kinds(tokens, base), lambda kinds: F.filter(tokens, lambda t, i: F.get(kinds, i).isNull()))
+
     rows = docs.select("doc_id", let(known_secrets(text), lambda b: F.struct(
-        b.alias("base"), F.filter(tokens, lambda t: ~overlaps(b, t["start"], t["end"])).alias("tokens"))).alias("m"))
+        b.alias("base"), let(tokens, lambda t: apart(b, t)).alias("tokens"))).alias("m"))
     found = durable(rows.select("doc_id", "m.*"))
     value = F.col("s.value")
     secret = F.when(F.col("s.kind") == "assign", F.regexp_extract(value, _ASSIGN, 1)).otherwise(value)
