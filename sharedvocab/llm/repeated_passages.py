@@ -271,4 +271,5 @@ def remove_passages(docs: DataFrame, length: int = 13) -> DataFrame:
 
 def documents_without_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing 13-word passages of earlier documents takes from each document, and a digest of what stays."""
-    return remove_passages(read(spark, data_dir, "documents")).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    return remove_passages(read(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), (F.col("n_removed") > 0).alias("has_passages"))
