@@ -1,13 +1,14 @@
 """Write web pages as WARC records into ZIP archives, and read records from such archives by range.
 
-An archive holds its records as a stored member, next to a stored index of their places. A
-reader parses the central directory (and its ZIP64 form), finds both members and reads just
+An archive holds its records, each compressed by itself, as a stored member, next to a stored
+index of their places. A reader parses the central directory (and its ZIP64 form), finds both members and reads just
 the bytes it needs: nothing is extracted, and one archive can feed many tasks.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import json
@@ -26,9 +27,11 @@ from pyspark.sql import functions as F
 from sharedvocab.llm.common import durable, read, salted_join
 from sharedvocab.session import scratch_path
 
-RECORDS, INDEX = "archive/data.warc", "indexes/index.jsonl"
+RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 #: Bytes of neighbouring records that are read at once, about.
 RANGE = 4 << 20
+#: Digests of repeated payloads, of about 100 bytes each, that are sent to every executor.
+MOST_BROADCAST = 500_000
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -61,9 +64,12 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     """
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("sha"))
-    firsts = rows.where(F.octet_length("html") >= least_bytes).groupBy("sha").agg(
-        F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("sha", "first")
-    rows = salted_join(rows, firsts, ["sha"], "left").select(
+    firsts = durable(rows.where(F.octet_length("html") >= least_bytes).groupBy("sha").agg(
+        F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("sha", "first"))
+    # Up to this many repeated payloads pages stay where they are read; beyond it they are shuffled to their digests.
+    few = firsts.count() <= MOST_BROADCAST
+    joined = rows.join(F.broadcast(firsts), "sha", "left") if few else salted_join(rows, firsts, ["sha"], "left")
+    rows = joined.select(
         "page_id", "url", "html", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +82,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
                     stream = store.open_output_stream(f"{root}/{name}")
                     archive = zipfile.ZipFile(stream, "w", zipfile.ZIP_STORED)
                     member = archive.open(RECORDS, "w", force_zip64=True)
-                record = warc_record(page_id, url, text.encode("utf-8"), refers_to)
+                record = gzip.compress(warc_record(page_id, url, text.encode("utf-8"), refers_to), 6, mtime=0)
                 member.write(record)
                 places.append(json.dumps({"offset": at, "length": len(record), "url": url}))
                 at += len(record)
@@ -168,11 +174,13 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 store, name = open_folder(path)
                 with store.open_input_file(name) as file:
                     file.seek(start)
-                    rows = [parse_record(file.read(n)) for n in lengths]
+                    rows = [parse_record(gzip.decompress(file.read(n))) for n in lengths]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), RECORD)], schema=RECORD)
 
     listed = archives.select("path").mapInArrow(ranges, "path string, start long, lengths array<long>")
-    return listed.repartition("path", "start").mapInArrow(
+    # A fixed number of tasks: the list is small, however much the ranges hold, and would be merged into one.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return listed.repartition(tasks, "path", "start").mapInArrow(
         records, "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary")
 
 

@@ -1,9 +1,15 @@
 """Round trips through archives, and tool calls linked in order; all rows are made up."""
 
+import base64
+import hashlib
 import io
 import json
+import random
 import zipfile
 
+import pytest
+
+from sharedvocab.llm import web_archives
 from sharedvocab.llm.tool_calls import link_tool_calls
 from sharedvocab.llm.web_archives import members, read_archives, write_archives
 
@@ -17,6 +23,37 @@ def test_pages_come_back_from_archives(spark, tmp_path):
     assert read_archives(write_archives(pages.limit(0), str(tmp_path / "none"))).collect() == []
 
 
+@pytest.mark.parametrize("most", [500_000, 0])
+def test_records_against_every_payload_compared(spark, tmp_path, monkeypatch, most):
+    monkeypatch.setattr(web_archives, "MOST_BROADCAST", most)
+    rng = random.Random(most)
+    texts = [None, "", "<p>hot</p>" * 50] + ["é" * rng.randrange(1, 30) + str(i % 40) for i in range(60)]
+    rows = [(i, None if i % 7 == 0 else f"http://x/{i}", rng.choice(texts[:3] if i % 3 == 0 else texts), "sha", i) for i in rng.sample(range(1000), 300)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, sha string, first long").repartition(5)
+    got = {r.page_id: r for r in read_archives(write_archives(pages, str(tmp_path / "out"), 5)).collect()}
+    first = {}
+    for page_id, _, html, *_ in sorted(rows, key=lambda r: r[0]):
+        first.setdefault(html or "", page_id)
+    assert len(got) == len(rows)
+    for page_id, url, html, *_ in rows:
+        raw, r = (html or "").encode(), got[page_id]
+        earlier = first[html or ""] if len(raw) >= 5 and first[html or ""] != page_id else None
+        assert (r.url, r.refers_to, r.payload_bytes) == (url, earlier, len(raw))
+        assert r.payload_digest == base64.b32encode(hashlib.sha1(raw).digest()).decode()
+        assert r.record_type == ("response" if earlier is None else "revisit") and r.payload == (raw if earlier is None else None)
+
+
+def test_members_of_an_archive_with_a_zip64_directory(monkeypatch):
+    monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 1)  # every size and offset counts as too large for the old fields
+    file = io.BytesIO()
+    with zipfile.ZipFile(file, "w") as z:
+        for name, data in (("a", b"0123"), ("b", b"45"), ("c", b"")):
+            z.writestr(name, data)
+    assert b"PK\x06\x06" in file.getvalue()
+    found = members(file)
+    assert {k: file.getvalue()[a:a + n] for k, (a, n) in found.items()} == {"a": b"0123", "b": b"45", "c": b""}
+
+
 def test_members_of_plain_and_zip64_archives():
     file = io.BytesIO()
     with zipfile.ZipFile(file, "w") as z:
